@@ -38,10 +38,11 @@ def dense_positions(
     pos_col: str = "pos",
     count_col: str | None = None,
     rows_per_bucket: int = 2_000_000,
+    tiebreak: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``pos``: the 0-based rank of ``order_col`` within ``group_cols``.
 
-    ``order_col`` must be unique within a group. When ``count_col`` is given, the group's
+    ``order_col`` (with ``tiebreak`` columns) must be unique within a group. When ``count_col`` is given, the group's
     row count is added too (used by splits that keep the last rows).
     """
     group_cols = list(group_cols)
@@ -61,7 +62,7 @@ def dense_positions(
     offsets = offsets.drop("_cnt")
     if offsets.count() <= BROADCAST_OFFSETS_MAX:
         offsets = F.broadcast(offsets)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy(*cell).orderBy(order_col)))
+    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy(*cell).orderBy(order_col, *tiebreak)))
     out = numbered.join(offsets, on=cell, how="inner")
     return out.withColumn(pos_col, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
         "_bucket", "_rn", "_offset"
