@@ -50,8 +50,9 @@ def _close(x, y, rel, where):
         for i, (p, q) in enumerate(zip(x, y)):
             _close(p, q, rel, f"{where}[{i}]")
         return
-    if x is None or (isinstance(x, float) and pd.isna(x) and not math.isnan(x)) or x is pd.NaT:
-        assert y is None or pd.isna(y), (where, x, y)
+    if _missing(x) or _missing(y):
+        # DuckDB hands NULL doubles to pandas as NaN, so a NULL matches NULL, NA or NaN.
+        assert (_missing(x) or _nan(x)) and (_missing(y) or _nan(y)), (where, x, y)
         return
     if isinstance(x, float) or isinstance(y, float):
         if y is None:
@@ -66,3 +67,11 @@ def _close(x, y, rel, where):
         assert abs(fx - fy) <= rel * max(1.0, abs(fx), abs(fy)), (where, x, y)
         return
     assert x == y, (where, x, y)
+
+
+def _missing(v) -> bool:
+    return v is None or v is pd.NA or v is pd.NaT
+
+
+def _nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
