@@ -232,3 +232,32 @@ def points_block(
     """A block of rows (in point_id order) and columns (by position) of the points table."""
     pts = read_table(spark, data_dir, "points").select("point_id", "series", "x", "y", "recorded_at")
     return positions.slice_block(pts, "point_id", rows, columns)
+
+
+def synthetic_line_dataset(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded, noise-free stand-in for points: x uniform in [0, 1) per point_id and
+    y = bias + weight·x on one line whose weight and bias are drawn once from the seed.
+
+    Draws are hashes of (seed, point_id), so they are the same on any cluster.
+    """
+    from loomnet.operators.params import _unit_uniform
+
+    ids = read_table(spark, data_dir, "points").select("point_id")
+    weight = _unit_uniform(seed, F.lit(-1), F.lit(0), 11) - F.lit(0.5 / float(1 << 53))
+    bias = _unit_uniform(seed, F.lit(-1), F.lit(1), 11) - F.lit(0.5 / float(1 << 53))
+    x = (_unit_uniform(seed, F.lit(0), F.col("point_id"), 12)).cast("float")
+    return ids.select(
+        "point_id", x.alias("x"), (bias + weight * x.cast("double")).cast("float").alias("y"),
+        weight.alias("weight"), bias.alias("bias"),
+    )
+
+
+def export_points_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite a folder with x,y CSV text (header, unquoted, NaN as NaN, null as empty),
+    then read it back with its header as FLOAT columns."""
+    from loomnet.session import work_dir
+
+    out = output_dir or work_dir(spark, "points_csv")
+    pts = read_table(spark, data_dir, "points").select("x", "y")
+    pts.write.mode("overwrite").option("header", True).option("nullValue", "").option("nanValue", "NaN").csv(out)
+    return spark.read.schema("x float, y float").option("header", True).option("nanValue", "NaN").csv(out)
