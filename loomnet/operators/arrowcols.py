@@ -32,3 +32,24 @@ def matrix_to_list(m: np.ndarray, value_type=pa.float64()) -> pa.Array:
 def chunks(n: int, size: int):
     for start in range(0, n, size):
         yield start, min(n, start + size)
+
+
+def matrix_to_binary(m: np.ndarray, dtype=np.float32) -> pa.Array:
+    """Each row of an (n, k) matrix as one fixed-size binary value (compact shard storage)."""
+    m = np.ascontiguousarray(m, dtype=dtype)
+    n = m.shape[0]
+    width = m.itemsize * (m.size // n if n else 0)
+    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32) if n else np.zeros(1, np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets.buffers()[1], pa.py_buffer(m.tobytes())])
+
+
+def binary_to_matrix(arr: pa.Array, width: int, dtype=np.float32) -> np.ndarray:
+    """Inverse of ``matrix_to_binary``: rows of ``width`` values, widened to float64."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    n = len(arr)
+    if n == 0:
+        return np.zeros((0, width))
+    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset: arr.offset + n + 1]
+    data = np.frombuffer(arr.buffers()[2], dtype=np.uint8)[offsets[0]: offsets[-1]]
+    return data.view(dtype).reshape(n, width).astype(np.float64)

@@ -68,11 +68,11 @@ def _arrow_type(dt):
 
 def gradient_cells(df: DataFrame, fn, extra_cols: list[str] = ()) -> DataFrame:
     """Run ``fn(batch) -> dict[(layer, name)] -> summed array`` per batch, add per task, and
-    emit (layer, name, idx, v) partial cells; the caller sums them by (layer, name, idx).
+    emit one (layer, name, v) row per tensor and task; ``sum_tensors`` adds them up.
 
     ``fn`` also returns a row count under the key (-1, "_n").
     """
-    schema = "layer int, name string, idx long, v double"
+    schema = "layer int, name string, v array<double>"
 
     def run(batches):
         acc: dict = {}
@@ -81,27 +81,26 @@ def gradient_cells(df: DataFrame, fn, extra_cols: list[str] = ()) -> DataFrame:
                 continue
             for key, arr in fn(batch).items():
                 acc[key] = acc[key] + arr if key in acc else np.asarray(arr, dtype=np.float64)
-        for (layer, name), arr in acc.items():
-            flat = np.ravel(arr)
+        if acc:
+            keys = list(acc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(flat.size, layer, dtype=np.int32)), pa.array([name] * flat.size),
-                 pa.array(np.arange(flat.size, dtype=np.int64)), pa.array(flat.astype(np.float64))],
-                names=["layer", "name", "idx", "v"],
+                [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys]),
+                 pa.array([np.ravel(acc[k]).astype(np.float64) for k in keys], pa.list_(pa.float64()))],
+                names=["layer", "name", "v"],
             )
 
     return df.mapInArrow(run, schema)
 
 
 def mean_gradients(cells: DataFrame, shapes: dict) -> DataFrame:
-    """Sum partial cells, divide by the row count, and pack each (layer, name) row-major."""
-    sums = cells.groupBy("layer", "name", "idx").agg(F.sum("v").alias("v"))
-    n = sums.filter(F.col("name") == "_n").select(F.col("v").alias("_n"))
+    """Sum the per-task tensors, divide by the row count, and attach each shape."""
+    from loomnet.operators.training import sum_tensors
+
+    sums = sum_tensors(cells)
+    n = sums.filter(F.col("name") == "_n").select(F.col("v")[0].alias("_n"))
     grads = sums.filter(F.col("name") != "_n").crossJoin(F.broadcast(n))
-    packed = grads.groupBy("layer", "name").agg(
-        F.array_sort(F.collect_list(F.struct("idx", (F.col("v") / F.col("_n")).alias("v")))).alias("_cells")
-    )
     shape_rows = [(int(layer), name, [int(s) for s in shape]) for (layer, name), shape in shapes.items()]
     shape_df = cells.sparkSession.createDataFrame(shape_rows, "layer int, name string, shape array<int>")
-    return packed.join(F.broadcast(shape_df), ["layer", "name"]).select(
-        "layer", "name", "shape", F.transform("_cells", lambda c: c["v"]).alias("values")
+    return grads.join(F.broadcast(shape_df), ["layer", "name"]).select(
+        "layer", "name", "shape", F.transform("v", lambda x: x / F.col("_n")).alias("values")
     )

@@ -269,19 +269,15 @@ def resume_churn_training(
 
     _, feats = prepared(spark, data_dir)
     train = feats.filter(F.col("split") == "train").select("features", "label")
-    sums = gradient_cells(train, grads).groupBy("layer", "name", "idx").agg(F.sum("v").alias("v"))
-    rows = sums.collect()  # parameter-sized: one row per parameter cell
-    total = {}
-    n = 0.0
-    for r in rows:
-        if r["name"] == "_n":
-            n = r["v"]
-        else:
-            total.setdefault((r["layer"], r["name"]), {})[r["idx"]] = r["v"]
+    from loomnet.operators.training import sum_tensors
+
+    rows = sum_tensors(gradient_cells(train, grads)).collect()  # one row per parameter tensor
+    total = {(r["layer"], r["name"]): np.asarray(r["v"]) for r in rows}
+    n = float(total.pop((-1, "_n"))[0])
     t = epoch + 1
     new = {}
     for (layer, name), w in params.items():
-        g_sum = np.array([total[(layer, name)][i] for i in range(w.size)]).reshape(w.shape)
+        g_sum = total[(layer, name)].reshape(w.shape)
         g = np.clip(g_sum, -clip, clip) / n
         m = b1 * state[(layer, "m" + name)] + (1 - b1) * g
         v = b2 * state[(layer, "v" + name)] + (1 - b2) * g * g

@@ -88,3 +88,59 @@ def test_init_params_laws(spark, sf01):
     he = {(r["layer"], r["name"]): r for r in digits.init_he_params(spark, sf01, seed=5).collect()}
     w = np.array(he[(3, "w")]["values"])
     assert np.var(w) == pytest.approx(2 / 968, rel=0.1)
+
+
+def _saved(spark, data_dir, model_id, names=("w", "b")):
+    from loomnet.operators.params import load_params
+
+    return load_params(spark.read.parquet(f"{data_dir}/model_params.parquet"), model_id, names)
+
+
+def test_dense_gradients_match_direct_formulas(spark, sf001):
+    got = {(r["layer"], r["name"]): np.array(r["values"]) for r in digits.dense_gradients(spark, sf001).collect()}
+    p = _saved(spark, sf001, "digit_dense")
+    rows = digits.samples(spark, sf001).filter("split = 'train'").select("pixels", "label").collect()
+    x = np.array([r["pixels"] for r in rows], dtype=float) / 255.0
+    y = np.eye(10)[[r["label"] for r in rows]]
+    z0 = x @ p[(0, "w")] + p[(0, "b")]
+    h = np.maximum(z0, 0)
+    z1 = h @ p[(1, "w")] + p[(1, "b")]
+    e = np.exp(z1 - z1.max(axis=1, keepdims=True))
+    prob = e / e.sum(axis=1, keepdims=True)
+    d1 = prob - y
+    d0 = (d1 @ p[(1, "w")].T) * (z0 >= 0)
+    n = len(x)
+    want = {(1, "w"): h.T @ d1 / n, (1, "b"): d1.sum(0) / n, (0, "w"): x.T @ d0 / n, (0, "b"): d0.sum(0) / n}
+    for k, v in want.items():
+        assert np.allclose(got[k], v.ravel(), atol=1e-12)
+
+
+def test_resume_step_matches_direct_adam(spark, sf001):
+    new = {(r["layer"], r["name"]): np.array(r["values"]) for r in churn.resume_churn_training(spark, sf001).collect()}
+    state = _saved(spark, sf001, "churn_dense", ("w", "b", "mw", "vw", "mb", "vb"))
+    rows = churn.churn_features(spark, sf001).filter("split = 'train'").collect()
+    x = np.array([r["features"] for r in rows])
+    y = np.array([[r["label"]] for r in rows])
+    W = {k: state[k] for k in state if k[1] in ("w", "b")}
+
+    def lrelu(z):
+        return np.where(z >= 0, z, 0.01 * z)
+
+    z0 = x @ W[(0, "w")] + W[(0, "b")]
+    a1 = lrelu(z0)
+    z1 = a1 @ W[(1, "w")] + W[(1, "b")]
+    a2 = lrelu(z1)
+    prob = 1 / (1 + np.exp(-(a2 @ W[(2, "w")] + W[(2, "b")])))
+    d2 = prob - y
+    d1 = (d2 @ W[(2, "w")].T) * np.where(z1 >= 0, 1, 0.01)
+    d0 = (d1 @ W[(1, "w")].T) * np.where(z0 >= 0, 1, 0.01)
+    sums = {(2, "w"): a2.T @ d2, (2, "b"): d2.sum(0), (1, "w"): a1.T @ d1, (1, "b"): d1.sum(0),
+            (0, "w"): x.T @ d0, (0, "b"): d0.sum(0)}
+    n = len(x)
+    for (layer, name), s in sums.items():
+        g = np.clip(s, -5, 5) / n
+        m = 0.9 * state[(layer, "m" + name)] + 0.1 * g
+        v = 0.999 * state[(layer, "v" + name)] + 0.001 * g * g
+        w = W[(layer, name)] - 0.002 * (m / (1 - 0.9 ** 100)) / (np.sqrt(v / (1 - 0.999 ** 100)) + 1e-7)
+        assert np.allclose(new[(layer, name)], w.ravel(), atol=1e-12)
+        assert np.allclose(new[(layer, "m" + name)], m.ravel(), atol=1e-12)
