@@ -122,36 +122,50 @@ class MaxPool(Layer):
         c, h, w = in_shape
         return (c, (h - self.k + self.pad) // self.s + 1, (w - self.k + self.pad) // self.s + 1)
 
-    def _windows(self, x):
+    def _padded(self, x):
         n, c, h, w = x.shape
         _, oh, ow = self.out_shape((c, h, w))
         need_h, need_w = (oh - 1) * self.s + self.k, (ow - 1) * self.s + self.k
         xp = np.pad(x.astype(np.float64), ((0, 0), (0, 0), (0, max(0, need_h - h)), (0, max(0, need_w - w))),
                     constant_values=-np.inf)
-        win = sliding_window_view(xp, (self.k, self.k), axis=(2, 3))[:, :, ::self.s, ::self.s][:, :, :oh, :ow]
-        return win, oh, ow
+        return xp, oh, ow
+
+    def _offset(self, arr, u, v, oh, ow):
+        return arr[:, :, u:u + (oh - 1) * self.s + 1:self.s, v:v + (ow - 1) * self.s + 1:self.s]
+
+    def _best(self, x):
+        """Window maxima and the row-major offset of each window's first maximum.
+
+        Loops over the k² offsets with whole-array operations; a strict comparison keeps
+        the first maximum."""
+        xp, oh, ow = self._padded(x)
+        best = np.full(x.shape[:2] + (oh, ow), -np.inf)
+        arg = np.zeros(best.shape, dtype=np.int64)
+        for u in range(self.k):
+            for v in range(self.k):
+                cand = self._offset(xp, u, v, oh, ow)
+                better = cand > best
+                best = np.where(better, cand, best)
+                arg = np.where(better, u * self.k + v, arg)
+        return best, arg, xp.shape, oh, ow
 
     def forward(self, x, p=None):
-        win, oh, ow = self._windows(x)
-        return win.max(axis=(4, 5)), (x,)
+        best, arg, _, _, _ = self._best(x)
+        return best, (x, arg)
 
-    def route(self, x, dz):
+    def route(self, x, dz, arg=None):
         """Send each window's incoming gradient to its first maximum (row-major); sums overlaps."""
-        win, oh, ow = self._windows(x)
-        n, c = x.shape[:2]
-        flat = win.reshape(n, c, oh, ow, self.k * self.k)
-        arg = flat.argmax(axis=4)
-        du, dv = np.divmod(arg, self.k)
-        rows = np.arange(oh)[None, None, :, None] * self.s + du
-        cols = np.arange(ow)[None, None, None, :] * self.s + dv
-        nn = np.broadcast_to(np.arange(n)[:, None, None, None], rows.shape)
-        cc = np.broadcast_to(np.arange(c)[None, :, None, None], rows.shape)
-        dx = np.zeros((n, c, max(x.shape[2], rows.max(initial=0) + 1), max(x.shape[3], cols.max(initial=0) + 1)))
-        np.add.at(dx, (nn, cc, rows, cols), dz)
+        best, arg2, padded_shape, oh, ow = self._best(x)
+        arg = arg2 if arg is None else arg
+        dx = np.zeros(padded_shape)
+        for u in range(self.k):
+            for v in range(self.k):
+                view = self._offset(dx, u, v, oh, ow)
+                view += np.where(arg == u * self.k + v, dz, 0.0)
         return dx[:, :, : x.shape[2], : x.shape[3]]
 
     def backward(self, cache, dz, p=None, need_dx=True):
-        return {}, self.route(cache[0], dz)
+        return {}, self.route(cache[0], dz, cache[1])
 
 
 class Flatten(Layer):
