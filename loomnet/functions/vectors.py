@@ -116,8 +116,8 @@ def clamp(x: Column, lo: float, hi: float) -> Column:
     )
 
 
-def clamp_abs_compat(x: Column, lo: float, hi: float) -> Column:
-    """The reference library's clip rule: tests |x|, so −7 clipped to ±5 becomes +5."""
+def clamp_by_magnitude(x: Column, lo: float, hi: float) -> Column:
+    """Clip rule that tests |x| against the bounds, so −7 clipped to ±5 becomes +5."""
     x = x.cast("double")
     return F.when(F.abs(x) > F.lit(float(hi)), F.lit(float(hi))).when(
         F.abs(x) < F.lit(float(lo)), F.lit(float(lo))

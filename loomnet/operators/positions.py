@@ -106,7 +106,7 @@ def take_first(df: DataFrame, order_col: str, n: int) -> DataFrame:
 
 
 def resolve_range(start: int, end: int, length: int) -> tuple[int, int]:
-    """Half-open range with the reference conventions: negative bounds count from the end,
+    """Half-open range by position: negative bounds count from the end,
     an end of 0 means "to the end", and bounds beyond the length are clamped."""
     s = start + length if start < 0 else start
     e = length if end == 0 else (end + length if end < 0 else end)

@@ -309,7 +309,7 @@ def digit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digit_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per split: cross-entropy −Σ y·ln p / (rows·10), the reference library's divisor."""
+    """Per split: cross-entropy −Σ y·ln p / (rows·10), divided by the class count as well."""
     s = _scored_samples(spark, data_dir)
     return s.groupBy("split").agg(
         F.count(F.lit(1)).alias("samples"), (-F.sum("ln_p") / (F.count(F.lit(1)) * F.lit(10.0))).alias("loss")

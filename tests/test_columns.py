@@ -78,7 +78,7 @@ def test_dense_positions_spread_over_many_buckets(spark):
         assert [pos[i] for i in ids] == list(range(len(ids)))
 
 
-def test_ranges_follow_reference_conventions():
+def test_ranges_count_from_the_end_and_clamp():
     assert P.resolve_range(1, -1, 5) == (1, 4)
     assert P.resolve_range(-2, 0, 5) == (3, 5)
     assert P.resolve_range(3, 99, 5) == (3, 5)

@@ -144,3 +144,42 @@ def test_resume_step_matches_direct_adam(spark, sf001):
         w = W[(layer, name)] - 0.002 * (m / (1 - 0.9 ** 100)) / (np.sqrt(v / (1 - 0.999 ** 100)) + 1e-7)
         assert np.allclose(new[(layer, name)], w.ravel(), atol=1e-12)
         assert np.allclose(new[(layer, "m" + name)], m.ravel(), atol=1e-12)
+
+
+def test_training_round_averages_every_shard(spark):
+    """Shards that share a partition still train separately; the round's parameters are
+    the row-weighted mean of each shard trained on its own, whatever the partitioning."""
+    from loomnet.operators import layers as LY
+    from loomnet.operators import training as TR
+
+    # Made-up regression rows: y = 0.5·x0 − 0.25·x1 + 0.1, with a few odd values.
+    rng = np.random.default_rng(11)
+    x = rng.random((700, 2))
+    x[3] = [0.0, 0.0]
+    x[4] = [1e6, -1e6]
+    y = x @ np.array([0.5, -0.25]) + 0.1
+    rows = [(i, [float(v) for v in x[i]], [float(y[i])]) for i in range(len(x))]
+    net = LY.Network([LY.Dense(1, "linear")], loss="mse", input_shape=(2,))
+    start = {(0, "w"): np.array([[0.2], [0.3]]), (0, "b"): np.array([0.0])}
+    opt, clip = TR.Adam(0.01), TR.Clip("value", 5.0)
+    results = []
+    for parts in (1, 3, 8):
+        df = spark.createDataFrame(rows, "k long, f array<double>, t array<double>").repartition(parts)
+        res = TR.fit(df, net, "f", "t", 2, 1, "k", 2, 16, opt, clip, params=start, seed=9, shard_rows=100,
+                     epochs_per_round=2)
+        results.append(res)
+    assert results[0].shards == 7
+    shard_of = {r["k"]: r["s"] for r in spark.createDataFrame([(i,) for i in range(len(x))], "k long").select(
+        "k", F.pmod(F.xxhash64("k", F.lit(9)), F.lit(7)).alias("s")).collect()}
+    total, n = {k: np.zeros_like(v) for k, v in start.items()}, 0
+    for s in range(7):
+        idx = sorted(i for i in range(len(x)) if shard_of[i] == s)
+        xs = x[idx].astype(np.float32).astype(np.float64)
+        ys = y[idx].reshape(-1, 1).astype(np.float32).astype(np.float64)
+        p, _, _, _ = TR._train_shard(xs, ys, net, dict(start), opt, opt.init(start), 0, 2, 0, 16, clip, 9, s)
+        for k in total:
+            total[k] += p[k] * len(idx)
+        n += len(idx)
+    for res in results:
+        for k in total:
+            assert np.allclose(res.params[k], total[k] / n, rtol=1e-9, atol=1e-12)
