@@ -7,28 +7,37 @@ and applied as one projection on the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loomnet.session import collect_bounded
 
 MAX_CLASSES = 100_000
 
 
-def class_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, class_id): distinct non-null values in the column type's own order, from 0.
+def class_values(df: DataFrame, col: str) -> list:
+    """The distinct non-null values of a column in the column type's own order.
 
-    Strings order by their UTF-8 bytes, numbers numerically. The window runs over the
-    distinct values only, which a categorical column keeps small.
+    Strings order by their UTF-8 bytes, numbers numerically. Spark sorts the distinct
+    values; the collect is checked against ``MAX_CLASSES``, since a class list must stay
+    small enough to hold as literals.
     """
     values = df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("class_id"))
+    rows = collect_bounded(values.orderBy("value"), MAX_CLASSES, f"classes of {col}")
+    return [r["value"] for r in rows]
+
+
+def class_index(df: DataFrame, col: str) -> DataFrame:
+    """(value, class_id): distinct non-null values in the column type's own order, from 0."""
+    classes = class_values(df, col)
+    schema = T.StructType([T.StructField("value", df.schema[col].dataType), T.StructField("class_id", T.IntegerType())])
+    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(classes)], schema)
 
 
 def fit_classes(df: DataFrame, col: str) -> list:
     """The sorted class list of a column, checked to be small enough to hold as literals."""
-    rows = collect_bounded(class_index(df, col).orderBy("class_id"), MAX_CLASSES, f"classes of {col}")
-    return [r["value"] for r in rows]
+    return class_values(df, col)
 
 
 def label_encode(value: Column, classes: list) -> Column:

@@ -22,10 +22,15 @@ MOMENT_COLS = ["n", "mx", "my", "vxx", "vyy", "cxy"]
 
 
 def line_moments(df: DataFrame, x: Column | str, y: Column | str, group_cols=()) -> DataFrame:
-    """One row per group with the six moments of (x, y) in double."""
+    """One row per group with the six moments of (x, y) in double.
+
+    Only rows holding both x and y count, so every moment is taken over the same rows.
+    """
     xc = (F.col(x) if isinstance(x, str) else x).cast("double")
     yc = (F.col(y) if isinstance(y, str) else y).cast("double")
-    src = df.select(*group_cols, xc.alias("_x"), yc.alias("_y"))
+    src = df.select(*group_cols, xc.alias("_x"), yc.alias("_y")).filter(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    )
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.avg("_x").alias("mx"),
