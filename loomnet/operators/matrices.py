@@ -93,3 +93,37 @@ def clip_kernel_norms(values: np.ndarray, limit: float) -> np.ndarray:
     norms = np.sqrt((values ** 2).sum(axis=(2, 3), keepdims=True))
     factor = np.where(norms > limit, limit / np.where(norms == 0, 1.0, norms), 1.0)
     return values * factor
+
+
+def matmul_cells(a: DataFrame, b: DataFrame, salts: int | None = None) -> DataFrame:
+    """C = A·B for two cell tables that may both be large: a(i, k, v), b(k, j, v) → (i, j, v).
+
+    Cells meet by a join on the inner index k and their products are summed per (i, j),
+    with a partial sum inside each task before the final shuffle. A narrow inner
+    dimension (few distinct k) would put all of A's cells for one k on one task, so A's
+    cells are spread over ``salts`` buckets by a hash of i and B's cells are repeated
+    once per bucket. By default there are enough buckets for every shuffle partition to
+    get work. Cells absent from a table count as zero; C holds only cells that some
+    product reaches.
+    """
+    spark = a.sparkSession
+    if salts is None:
+        inner = b.select("k").distinct().count()
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(1, -(-parts // max(1, inner)))
+    left = a.select(
+        F.col("i").cast("long").alias("i"), F.col("k").cast("long").alias("k"), F.col("v").cast("double").alias("_av"),
+        F.pmod(F.xxhash64(F.col("i")), F.lit(salts)).cast("int").alias("_salt"),
+    )
+    right = b.select(
+        F.col("k").cast("long").alias("k"), F.col("j").cast("long").alias("j"), F.col("v").cast("double").alias("_bv"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+    )
+    joined = left.join(right, ["k", "_salt"], "inner")
+    return joined.groupBy("i", "j").agg(F.sum(F.col("_av") * F.col("_bv")).alias("v"))
+
+
+def row_cells(df: DataFrame, key: str, col: str, length: int) -> DataFrame:
+    """A row table as cells (i, k, v): i the dense rank of ``key``, k the array position."""
+    cells = to_cells(df, key, col, length)
+    return cells.select(F.col("r").alias("i"), F.col("c").alias("k"), "v")

@@ -133,6 +133,18 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.gram(complete_rows(spark, data_dir), "embedding", DIM)
 
 
+def gram_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """XᵀX of the complete embeddings through the general product of two cell tables.
+
+    Same result as ``gram_matrix``; this path holds neither side whole anywhere, so it
+    also serves products whose inner and outer sizes are both large.
+    """
+    cells = M.to_cells(complete_rows(spark, data_dir), "vec_id", "embedding", DIM)
+    xt = cells.select(F.col("c").alias("i"), F.col("r").alias("k"), "v")
+    x = cells.select(F.col("r").alias("k"), F.col("c").alias("j"), "v")
+    return M.matmul_cells(xt, x).select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), "v")
+
+
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transpose of the complete-embedding matrix (rows ranked by vec_id) as cells."""
     return M.transpose_cells(complete_rows(spark, data_dir), "vec_id", "embedding", DIM)

@@ -25,6 +25,7 @@ CASES = {
     "abs_diff_to_mean": (vectors.abs_diff_to_mean, vectors.ABS_DIFF_SQL),
     "dot_with_mean": (vectors.dot_with_mean, vectors.DOT_MEAN_SQL),
     "gram_matrix": (vectors.gram_matrix, vectors.GRAM_SQL),
+    "gram_matrix_cells": (vectors.gram_matrix_cells, vectors.GRAM_SQL),
     "transpose_matrix": (vectors.transpose_matrix, vectors.TRANSPOSE_SQL),
     "flatten_matrix": (vectors.flatten_matrix, vectors.FLATTEN_SQL),
     "vector_add": (vectors.vector_add, vectors.VECTOR_ADD_SQL),
