@@ -92,6 +92,12 @@ def ingest_digit_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or work_dir(spark, "digit_samples")
     images = read_table(spark, data_dir, "digit_images")
     labels = read_table(spark, data_dir, "digit_labels")
+    return write_samples(spark, images, labels, out)
+
+
+def write_samples(spark: SparkSession, images: DataFrame, labels: DataFrame, out: str) -> DataFrame:
+    """Write the clean labelled samples of (images, labels) and their quarantine under
+    ``out``, check every shard pairs up, and return the samples read back."""
     clean = labelled_samples(images, labels)
     clean.write.mode("overwrite").parquet(f"{out}/samples")
     rejected_records(images, labels).write.mode("overwrite").parquet(f"{out}/quarantine")
