@@ -131,14 +131,18 @@ def adam_curve(
     return moments.select(*group_cols, F.inline(curve))
 
 
-def loss_surface(moments: DataFrame, grid: DataFrame, group_cols=()) -> DataFrame:
-    """Mean squared error of every (w, b) of a grid for every group.
+def loss_surface(moments: DataFrame, size: int = 100, divisor: int = 100, group_cols=()) -> DataFrame:
+    """Mean squared error of every grid point (w, b) = (i / divisor, j / divisor), i and j
+    in 0..size−1, for every group.
 
-    ``grid`` is a fixed-size table (w, b); it is broadcast, and each group row meets every
-    grid point, so the cost is groups × grid points and never touches the samples again.
+    Each group row generates its size² grid points with ``explode`` and evaluates the loss
+    from its moments, so the cost is groups × grid points and never touches the samples.
     """
-    joined = moments.crossJoin(F.broadcast(grid))
-    return joined.select(*group_cols, "w", "b", _loss(F.col("w"), F.col("b")).alias("loss"))
+    ks = F.sequence(F.lit(0), F.lit(size - 1))
+    grid = moments.select("*", F.explode(ks).alias("_i")).select("*", F.explode(ks).alias("_j"))
+    w = F.col("_i") / F.lit(divisor)
+    b = F.col("_j") / F.lit(divisor)
+    return grid.select(*group_cols, w.alias("w"), b.alias("b"), _loss(w, b).alias("loss"))
 
 
 def least_squares(moments: DataFrame, group_cols=()) -> DataFrame:

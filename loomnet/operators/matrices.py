@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from loomnet.functions import vectors as V
 from loomnet.operators.positions import dense_positions
+from loomnet.session import collect_bounded
 
 
 def mean_vector(df: DataFrame, col: str, length: int, out: str = "m") -> DataFrame:
@@ -21,8 +22,24 @@ def mean_vector(df: DataFrame, col: str, length: int, out: str = "m") -> DataFra
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row table (a mean, a norm, statistics) to every row by broadcast."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Attach the columns of a one-row table (a mean, a norm, statistics) to every row.
+
+    The row is computed by its own small aggregate job, checked to be a single row, and
+    added as literals, so the main scan stays a narrow projection.
+    """
+    rows = collect_bounded(one_row, 1, "one-row table")
+    if not rows:
+        raise ValueError("the one-row table is empty")
+    row = rows[0]
+    cols = []
+    for field in one_row.schema.fields:
+        value = row[field.name]
+        if isinstance(value, (list, tuple)):
+            lit = F.array(*[F.lit(v) for v in value]) if value else F.array()
+        else:
+            lit = F.lit(value)
+        cols.append(lit.cast(field.dataType).alias(field.name))
+    return df.select("*", *cols)
 
 
 def _gram_partials(col: str, length: int):

@@ -232,8 +232,7 @@ def churn_frozen_epochs(spark: SparkSession, data_dir: str, epochs: int = 3, bat
         F.count(F.lit(1)).alias("rows"),
     )
     summary = per_batch.agg(F.avg("bl").alias("loss"), (F.sum("hits") / F.sum("rows")).alias("accuracy"))
-    ep = spark.range(epochs).select(F.col("id").cast("int").alias("epoch"))
-    return ep.crossJoin(summary)
+    return summary.select(F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), "loss", "accuracy")
 
 
 def resume_churn_training(

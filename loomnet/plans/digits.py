@@ -459,7 +459,7 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = 128) -> DataF
 def shuffle_batch_order(spark: SparkSession, data_dir: str, epochs: int = 15, seed: int = 7, size: int = 128) -> DataFrame:
     """Per epoch, a seeded order of the batches: step = rank of hash(seed, epoch, batch)."""
     batches = assign_batches(spark, data_dir, size).select("batch_id").distinct()
-    grid = batches.crossJoin(F.broadcast(spark.range(epochs).select(F.col("id").cast("int").alias("epoch"))))
+    grid = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     keyed = grid.withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col("batch_id")))
     ranked = positions.dense_positions(keyed, "_h", ["epoch"], pos_col="step", tiebreak=("batch_id",))
     return ranked.select("epoch", "batch_id", "step")

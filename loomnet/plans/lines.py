@@ -160,18 +160,12 @@ def line_adam_series(
     return linefit.adam_curve(_series_moments(spark, data_dir), steps, rate, b1, b2, eps, group_cols=["series"])
 
 
-def weight_grid(spark: SparkSession, size: int = 100, step: float = 0.01) -> DataFrame:
-    """The (w, b) grid {0, step, …}²; a fixed-size table."""
-    k = spark.range(size).select((F.col("id") / F.lit(round(1 / step))).alias("v"))
-    return k.select(F.col("v").alias("w")).crossJoin(k.select(F.col("v").alias("b")))
-
-
 def loss_surface_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-series mean squared error over a 100 × 100 grid of (w, b).
+    """Per-series mean squared error over a 100 × 100 grid of (w, b) in {0, 0.01, …, 0.99}.
 
     With ``output_dir`` the surface is also written as CSV ``w,b,l`` per series.
     """
-    surface = linefit.loss_surface(_series_moments(spark, data_dir), weight_grid(spark), ["series"])
+    surface = linefit.loss_surface(_series_moments(spark, data_dir), 100, 100, ["series"])
     if output_dir:
         (surface.select("series", "w", "b", F.col("loss").alias("l"))
          .write.mode("overwrite").partitionBy("series").option("header", True).csv(output_dir))
@@ -191,8 +185,9 @@ def saved_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_points(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = usable_points(read_table(spark, data_dir, "points").select("series", "x", "y"))
-    line = saved_line(spark, data_dir)
-    joined = pts.crossJoin(F.broadcast(line))
+    from loomnet.operators.matrices import with_row
+
+    joined = with_row(pts, saved_line(spark, data_dir))
     return joined.select(
         "series", F.col("y").cast("double").alias("y"),
         (F.col("w") * F.col("x").cast("double") + F.col("b")).alias("p"),
