@@ -22,7 +22,7 @@ from loomnet.operators import positions
 from loomnet.operators.params import latest_params, load_params, params_frame
 from loomnet.operators.scoring import gradient_cells, score
 from loomnet.operators.arrowcols import chunks, list_to_matrix
-from loomnet.session import work_dir
+from loomnet.session import materialize, work_dir
 from loomnet.sources import csv_text
 from loomnet.sources.tables import read_table
 
@@ -92,8 +92,13 @@ class ChurnEncoding:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable distinct records, the last fifth by row_number marked 'test'."""
-    return positions.holdout_split(usable(distinct_records(spark, data_dir)), "row_number", (), 0.2)
+    """Usable distinct records, the last fifth by row_number marked 'test'.
+
+    Several jobs read these rows (class and scaler fits, training, scoring), so the
+    de-duplicated rows and then the split are each written once and read back.
+    """
+    records = materialize(usable(distinct_records(spark, data_dir)), "churn_usable")
+    return materialize(positions.holdout_split(records, "row_number", (), 0.2), "churn_split")
 
 
 def fit_encoding(split: DataFrame) -> tuple[ChurnEncoding, DataFrame]:

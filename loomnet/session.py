@@ -41,3 +41,16 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str):
     if len(rows) > max_rows:
         raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
     return rows
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and
+    read it back.
+
+    This cuts the lineage: the jobs that follow read the written table instead of
+    recomputing its shuffles, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
