@@ -86,3 +86,34 @@ def test_dense_network_gradients_match_finite_differences():
         q = {k: v.copy() for k, v in params.items()}
         q[key][idx] += eps
         assert (total(q) - total(params)) / eps == pytest.approx(grads[key][idx], rel=1e-4, abs=1e-5)
+
+
+def test_conv_backward_through_pooling_fixed_example():
+    """Three 2 × 2 filters of ones, activation x + 1 (derivative 1), unpadded 2 × 2 pooling
+    at stride 1, pooled deltas [[1, 2]], [[7, 1]] and [[4, 8]] per filter in both images."""
+    from loomnet.functions.activations import Activation
+
+    class PlusOne(Activation):
+        name = "plus_one"
+
+        def apply(self, z):
+            return z + 1.0
+
+        def derivative(self, z, a):
+            return np.ones_like(z)
+
+    x = np.array([[_plane(3), _plane(1), _plane(2)], [_plane(1), _plane(2), _plane(3)]], dtype=float)
+    conv = LY.Conv2D(3, (2, 2), 1, PlusOne())
+    p = {"w": np.ones((3, 3, 2, 2)), "b": np.zeros(3)}
+    a, cache = conv.forward(x, p)
+    pooled_delta = np.array([[[1, 2]], [[7, 1]], [[4, 8]]], dtype=float)
+    da = LY.MaxPool(2, 1, False).route(a, np.stack([pooled_delta, pooled_delta]))
+    grads, dx = conv.backward(cache, da * PlusOne().derivative(cache[1], a), p, need_dx=True)
+    want_w = [[[18, 24], [36, 42]], [[48, 64], [96, 112]], [[72, 96], [144, 168]]]
+    for f in range(3):
+        for c in range(3):
+            assert grads["w"][f, c].tolist() == want_w[f]
+    assert grads["b"].tolist() == [6, 16, 24]
+    for n in range(2):
+        for c in range(3):
+            assert dx[n, c].tolist() == [[0, 0, 0, 0], [0, 23, 23, 0], [0, 23, 23, 0]]
