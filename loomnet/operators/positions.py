@@ -48,6 +48,13 @@ def dense_positions(
     group_cols = list(group_cols)
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
+    if buckets == 1:
+        # At most rows_per_bucket rows in all: number each group directly, no offsets.
+        by_group = Window.partitionBy(*group_cols)
+        out = df.withColumn(pos_col, (F.row_number().over(by_group.orderBy(order_col, *tiebreak)) - 1).cast("long"))
+        if count_col:
+            out = out.withColumn(count_col, F.count(F.lit(1)).over(by_group))
+        return out
     bucketed = _bucketize(df, order_col, buckets)
     cell = group_cols + ["_bucket"]
     counts = bucketed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cnt"))
