@@ -27,6 +27,22 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], header: b
     return spark.read.schema(schema).option("header", header).option("sep", sep).csv(path)
 
 
+def cast_columns(df: DataFrame, columns: list[str], to: str = "double", strict: bool = True) -> DataFrame:
+    """Convert the named string, float or integer columns to ``to`` in place.
+
+    Strict conversion is Spark's ANSI cast, which fails the job on text that is not a
+    number; otherwise such values become NULL. Surrounding spaces are ignored.
+    """
+    out = []
+    for c in df.columns:
+        if c in columns:
+            v = F.trim(F.col(c)) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
+            out.append((v.cast(to) if strict else v.try_cast(to)).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
 def _unquote(f: Column) -> Column:
     inner = F.regexp_extract(f, r'^"((?:[^"]|"")*)"$', 1)
     quoted = f.rlike(r'^"(?:[^"]|"")*"$')

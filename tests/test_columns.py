@@ -99,3 +99,15 @@ def test_csv_fields_and_customer_record(spark):
     assert rows[1]["reason"] is not None
     assert rows[2]["reason"] == "expected 14 fields"
     assert rows[3]["reason"] == "expected 14 fields"
+
+
+def test_cast_columns_strict_and_lenient(spark):
+    from loomnet.sources import csv_text
+
+    df = spark.createDataFrame([(" 3.5 ", 2, "a"), ("n/a", None, "b"), ("-1e3", 7, "c")], "x string, n int, s string")
+    lenient = csv_text.cast_columns(df, ["x", "n"], strict=False).collect()
+    assert [(r["x"], r["n"], r["s"]) for r in lenient] == [(3.5, 2.0, "a"), (None, None, "b"), (-1000.0, 7.0, "c")]
+    ok = csv_text.cast_columns(df.filter("s != 'b'"), ["x"], "float").collect()
+    assert [r["x"] for r in ok] == [3.5, -1000.0]
+    with pytest.raises(Exception):
+        csv_text.cast_columns(df, ["x"]).collect()
