@@ -1,4 +1,4 @@
-"""Row positions without a single-partition window.
+"""Row positions with a bounded number of rows per window partition.
 
 DataFrames have no order, so positional operators (splits, batches, blocks, takes) need a
 dense 0-based ``pos`` along a unique key. An unpartitioned window would send every row to
