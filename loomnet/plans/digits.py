@@ -37,6 +37,16 @@ def distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images").dropDuplicates(["shard", "row_id"])
 
 
+def once_per_image(per_image: DataFrame) -> DataFrame:
+    """Keep one row per (shard, row_id) of results computed on every image row.
+
+    Repeated image rows are exact copies, so their results are equal too. Computing first
+    and dropping copies afterwards shuffles the small result rows instead of the pixels,
+    and the image table is scanned once without a shuffle of its own.
+    """
+    return per_image.dropDuplicates(["shard", "row_id"])
+
+
 def well_formed(df: DataFrame) -> DataFrame:
     return df.filter(F.size("pixels") == F.col("height") * F.col("width"))
 
@@ -121,24 +131,29 @@ def threshold_pixels(spark: SparkSession, data_dir: str, threshold: int = 128, f
 def image_ink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and maximum of each image's pixels."""
     ink = F.aggregate("pixels", F.lit(0).cast("long"), lambda s, p: s + p.cast("long"))
-    return distinct_images(spark, data_dir).select(
+    return once_per_image(read_table(spark, data_dir, "digit_images").select(
         "shard", "row_id", ink.alias("ink"), F.array_max("pixels").alias("peak")
-    )
+    ))
 
 
 def pixel_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all pixels, number of pixel values and number of distinct images."""
     ink = F.aggregate("pixels", F.lit(0).cast("long"), lambda s, p: s + p.cast("long"))
-    return distinct_images(spark, data_dir).agg(
-        F.sum(ink).alias("total"), F.sum(F.size("pixels").cast("long")).alias("cells"),
-        F.count(F.lit(1)).alias("images"),
+    per_image = once_per_image(read_table(spark, data_dir, "digit_images").select(
+        "shard", "row_id", ink.alias("ink"), F.size("pixels").cast("long").alias("n")
+    ))
+    return per_image.agg(
+        F.sum("ink").alias("total"), F.sum("n").alias("cells"), F.count(F.lit(1)).alias("images"),
     )
 
 
 def shard_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard: distinct images, pixel-length range, ragged rows and declared size."""
-    n = F.size("pixels")
-    return distinct_images(spark, data_dir).groupBy("shard").agg(
+    per_image = once_per_image(read_table(spark, data_dir, "digit_images").select(
+        "shard", "row_id", "height", "width", F.size("pixels").alias("n")
+    ))
+    n = F.col("n")
+    return per_image.groupBy("shard").agg(
         F.count(F.lit(1)).alias("images"), F.min(n).alias("min_len"), F.max(n).alias("max_len"),
         F.sum(F.when(n != F.col("height") * F.col("width"), 1).otherwise(0)).cast("long").alias("ragged"),
         F.max("height").alias("height"), F.max("width").alias("width"),
@@ -151,7 +166,8 @@ def image_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
     diag = F.when(
         d > 0, F.transform(F.sequence(F.lit(0), d - 1), lambda k: F.col("pixels")[k * F.col("width") + k])
     ).otherwise(F.array().cast("array<int>"))
-    return well_formed(distinct_images(spark, data_dir)).select("shard", "row_id", diag.alias("diagonal"))
+    images = well_formed(read_table(spark, data_dir, "digit_images"))
+    return once_per_image(images.select("shard", "row_id", diag.alias("diagonal")))
 
 
 def reshape_images(
@@ -278,22 +294,28 @@ def score_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities, predicted class and confidence for every well-formed image."""
     from loomnet.functions.losses import first_argmax
 
-    imgs = _square_images(distinct_images(spark, data_dir)).select("shard", "row_id", "pixels")
-    scored = _scored(imgs, dense_digit_network(), _params(spark, data_dir, "digit_dense"), ["shard", "row_id"])
+    scored = _scored_images(spark, data_dir, "digit_dense")
     return scored.select(
         "shard", "row_id", first_argmax("probabilities").alias("predicted"),
         F.array_max("probabilities").alias("confidence"), "probabilities",
     )
 
 
+def _scored_images(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
+    """(shard, row_id, probabilities) of every well-formed 28 × 28 image, once per image."""
+    net = dense_digit_network() if model_id == "digit_dense" else conv_digit_network()
+    imgs = _square_images(read_table(spark, data_dir, "digit_images")).select("shard", "row_id", "pixels")
+    return once_per_image(_scored(imgs, net, _params(spark, data_dir, model_id), ["shard", "row_id"]))
+
+
 def _scored_samples(spark: SparkSession, data_dir: str, model_id: str = "digit_dense") -> DataFrame:
     from loomnet.functions.losses import first_argmax, safe_ln
 
-    net = dense_digit_network() if model_id == "digit_dense" else conv_digit_network()
-    rows = _square_images(samples(spark, data_dir)).select("split", "label", "pixels")
-    scored = _scored(rows, net, _params(spark, data_dir, model_id), ["split", "label"])
+    labels = read_table(spark, data_dir, "digit_labels").dropDuplicates(["shard", "row_id"]).filter(
+        F.col("label").between(0, 9)).select("shard", "row_id", "label")
+    scored = _scored_images(spark, data_dir, model_id).join(labels, ["shard", "row_id"])
     return scored.select(
-        "split", "label", first_argmax("probabilities").alias("predicted"),
+        split_of("shard").alias("split"), "label", first_argmax("probabilities").alias("predicted"),
         safe_ln(F.col("probabilities")[F.col("label")]).alias("ln_p"),
     )
 

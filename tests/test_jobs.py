@@ -183,3 +183,32 @@ def test_training_round_averages_every_shard(spark):
     for res in results:
         for k in total:
             assert np.allclose(res.params[k], total[k] / n, rtol=1e-9, atol=1e-12)
+
+
+def test_digit_evaluation_matches_direct_scoring(spark, sf001):
+    """Accuracy, matches and cross-entropy per split against NumPy scoring of the distinct,
+    well-formed, labelled samples with the saved dense weights."""
+    p = _saved(spark, sf001, "digit_dense")
+    rows = digits.samples(spark, sf001).filter("height = 28 AND width = 28").select("split", "pixels", "label").collect()
+    want = {}
+    for split in {r["split"] for r in rows}:
+        part = [r for r in rows if r["split"] == split]
+        x = np.array([r["pixels"] for r in part], dtype=float) / 255.0
+        labels = np.array([r["label"] for r in part])
+        z1 = np.maximum(x @ p[(0, "w")] + p[(0, "b")], 0) @ p[(1, "w")] + p[(1, "b")]
+        e = np.exp(z1 - z1.max(axis=1, keepdims=True))
+        prob = e / e.sum(axis=1, keepdims=True)
+        hits = int((prob.argmax(axis=1) == labels).sum())
+        ce = -np.log(np.maximum(prob[np.arange(len(part)), labels], 1e-15)).sum() / (len(part) * 10)
+        want[split] = (len(part), hits, ce)
+    acc = {r["split"]: r for r in digits.digit_accuracy(spark, sf001).collect()}
+    matches = {r["split"]: r for r in digits.digit_matches(spark, sf001).collect()}
+    ce = {r["split"]: r for r in digits.digit_cross_entropy(spark, sf001).collect()}
+    assert set(acc) == set(matches) == set(ce) == set(want)
+    for split, (n, hits, loss) in want.items():
+        assert acc[split]["samples"] == matches[split]["samples"] == ce[split]["samples"] == n
+        assert matches[split]["matches"] == hits
+        assert acc[split]["accuracy"] == pytest.approx(hits / n, abs=1e-12)
+        assert ce[split]["loss"] == pytest.approx(loss, rel=1e-9)
+    scored = digits.score_digit_images(spark, sf001)
+    assert scored.count() == scored.select("shard", "row_id").distinct().count()
