@@ -255,9 +255,10 @@ def _pool_fn(k: int, s: int, padding: bool, gradient: bool):
 
 
 def maxpool_forward(spark: SparkSession, data_dir: str, k: int = 4, s: int = 2, padding: bool = False) -> DataFrame:
-    """Window maxima of every well-formed 28 × 28 image."""
-    imgs = _square_images(distinct_images(spark, data_dir)).select("shard", "row_id", "pixels")
-    return imgs.mapInArrow(_pool_fn(k, s, padding, False), "shard string, row_id long, side int, pooled array<int>")
+    """Window maxima of every well-formed 28 × 28 image, once per image."""
+    imgs = _square_images(read_table(spark, data_dir, "digit_images")).select("shard", "row_id", "pixels")
+    pooled = imgs.mapInArrow(_pool_fn(k, s, padding, False), "shard string, row_id long, side int, pooled array<int>")
+    return once_per_image(pooled)
 
 
 def maxpool_gradient(spark: SparkSession, data_dir: str, k: int = 4, s: int = 2, padding: bool = False) -> DataFrame:

@@ -212,3 +212,11 @@ def test_digit_evaluation_matches_direct_scoring(spark, sf001):
         assert ce[split]["loss"] == pytest.approx(loss, rel=1e-9)
     scored = digits.score_digit_images(spark, sf001)
     assert scored.count() == scored.select("shard", "row_id").distinct().count()
+
+
+def test_maxpool_forward_once_per_image(spark, sf01):
+    pooled = digits.maxpool_forward(spark, sf01)
+    distinct = digits._square_images(digits.distinct_images(spark, sf01)).count()
+    rows = pooled.collect()
+    assert len(rows) == distinct == len({(r["shard"], r["row_id"]) for r in rows})
+    assert all(r["side"] == 13 and len(r["pooled"]) == 169 for r in rows)
