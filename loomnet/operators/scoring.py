@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomnet.operators.arrowcols import chunks, list_to_matrix, matrix_to_list
+from loomnet.session import spread
 
 CHUNK = 512
 
@@ -57,7 +58,7 @@ def score(
             cols = [batch.column(c) for c in passthrough] + arrays
             yield pa.RecordBatch.from_arrays(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
 
-    return df.select(*passthrough, features).mapInArrow(run, schema)
+    return spread(df.select(*passthrough, features)).mapInArrow(run, schema)
 
 
 def _arrow_type(dt):
@@ -92,7 +93,7 @@ def gradient_cells(df: DataFrame, fn, extra_cols: list[str] = ()) -> DataFrame:
                 names=["layer", "name", "v", "n"],
             )
 
-    return df.mapInArrow(run, schema)
+    return spread(df).mapInArrow(run, schema)
 
 
 def mean_gradients(cells: DataFrame, shapes: dict) -> DataFrame:

@@ -54,3 +54,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give compute-heavy Python work at least one partition per core.
+
+    When the input has fewer partitions than the cluster's default parallelism (a few
+    large files, one row group), rows are dealt round-robin over that many partitions;
+    otherwise the partitions stay as they are and nothing is shuffled. Streams keep the
+    partitioning of their micro-batches.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
