@@ -130,23 +130,16 @@ class MaxPool(Layer):
                     constant_values=-np.inf)
         return xp, oh, ow
 
-    def _offset(self, arr, u, v, oh, ow):
-        return arr[:, :, u:u + (oh - 1) * self.s + 1:self.s, v:v + (ow - 1) * self.s + 1:self.s]
-
     def _best(self, x):
         """Window maxima and the row-major offset of each window's first maximum.
 
-        Loops over the k² offsets with whole-array operations; a strict comparison keeps
-        the first maximum."""
+        Windows are a strided view of the padded input flattened to k² cells; ``argmax``
+        returns the first largest cell, and padding cells (−inf) never win."""
         xp, oh, ow = self._padded(x)
-        best = np.full(x.shape[:2] + (oh, ow), -np.inf)
-        arg = np.zeros(best.shape, dtype=np.int64)
-        for u in range(self.k):
-            for v in range(self.k):
-                cand = self._offset(xp, u, v, oh, ow)
-                better = cand > best
-                best = np.where(better, cand, best)
-                arg = np.where(better, u * self.k + v, arg)
+        win = sliding_window_view(xp, (self.k, self.k), axis=(2, 3))[:, :, ::self.s, ::self.s][:, :, :oh, :ow]
+        flat = win.reshape(win.shape[:4] + (self.k * self.k,))
+        arg = flat.argmax(axis=-1)
+        best = np.take_along_axis(flat, arg[..., None], axis=-1)[..., 0]
         return best, arg, xp.shape, oh, ow
 
     def forward(self, x, p=None):
@@ -155,14 +148,18 @@ class MaxPool(Layer):
 
     def route(self, x, dz, arg=None):
         """Send each window's incoming gradient to its first maximum (row-major); sums overlaps."""
-        best, arg2, padded_shape, oh, ow = self._best(x)
-        arg = arg2 if arg is None else arg
-        dx = np.zeros(padded_shape)
-        for u in range(self.k):
-            for v in range(self.k):
-                view = self._offset(dx, u, v, oh, ow)
-                view += np.where(arg == u * self.k + v, dz, 0.0)
-        return dx[:, :, : x.shape[2], : x.shape[3]]
+        n, c, h, w = x.shape
+        if arg is None:
+            _, arg, _, _, _ = self._best(x)
+        _, oh, ow = self.out_shape((c, h, w))
+        hp, wp = max(h, (oh - 1) * self.s + self.k), max(w, (ow - 1) * self.s + self.k)
+        rows = np.arange(oh)[None, None, :, None] * self.s + arg // self.k
+        cols = np.arange(ow)[None, None, None, :] * self.s + arg % self.k
+        planes = (np.arange(n)[:, None, None, None] * c + np.arange(c)[None, :, None, None]) * (hp * wp)
+        target = (planes + rows * wp + cols).ravel()
+        weights = np.broadcast_to(dz, arg.shape).astype(np.float64).ravel()
+        dx = np.bincount(target, weights=weights, minlength=n * c * hp * wp).reshape(n, c, hp, wp)
+        return dx[:, :, :h, :w]
 
     def backward(self, cache, dz, p=None, need_dx=True):
         return {}, self.route(cache[0], dz, cache[1])

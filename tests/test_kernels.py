@@ -117,3 +117,34 @@ def test_conv_backward_through_pooling_fixed_example():
     for n in range(2):
         for c in range(3):
             assert dx[n, c].tolist() == [[0, 0, 0, 0], [0, 23, 23, 0], [0, 23, 23, 0]]
+
+
+def _pool_by_loops(x, k, s, pad, dz):
+    n, c, h, w = x.shape
+    oh, ow = (h - k + pad) // s + 1, (w - k + pad) // s + 1
+    out = np.zeros((n, c, oh, ow))
+    dx = np.zeros(x.shape)
+    for a in range(n):
+        for b in range(c):
+            for i in range(oh):
+                for j in range(ow):
+                    best, at = -np.inf, None
+                    for u in range(i * s, min(i * s + k, h)):
+                        for v in range(j * s, min(j * s + k, w)):
+                            if x[a, b, u, v] > best:
+                                best, at = x[a, b, u, v], (u, v)
+                    out[a, b, i, j] = best
+                    dx[a, b, at[0], at[1]] += dz[a, b, i, j]
+    return out, dx
+
+
+@pytest.mark.parametrize("k,s,pad", [(2, 1, False), (2, 1, True), (3, 2, False), (3, 2, True), (4, 3, True)])
+def test_maxpool_matches_loops_with_ties(k, s, pad):
+    rng = np.random.default_rng(k * 10 + s)
+    x = rng.integers(0, 4, (2, 3, 9, 8)).astype(float)  # few values, so windows often tie
+    pool = LY.MaxPool(k, s, pad)
+    out, _ = pool.forward(x)
+    dz = rng.integers(1, 5, out.shape).astype(float)
+    want_out, want_dx = _pool_by_loops(x, k, s, 1 if pad else 0, dz)
+    assert np.array_equal(out, want_out)
+    assert np.array_equal(pool.route(x, dz), want_dx)
