@@ -148,3 +148,59 @@ def test_maxpool_matches_loops_with_ties(k, s, pad):
     want_out, want_dx = _pool_by_loops(x, k, s, 1 if pad else 0, dz)
     assert np.array_equal(out, want_out)
     assert np.array_equal(pool.route(x, dz), want_dx)
+
+
+class Gain(LY.Layer):
+    """A user layer: a learnable gain and offset per input, y = w ⊙ x + b."""
+
+    has_params = True
+
+    def param_shapes(self, in_shape):
+        return {"w": tuple(in_shape), "b": tuple(in_shape)}
+
+    def forward(self, x, p):
+        z = x * p["w"] + p["b"]
+        return z, (x, z)
+
+    def backward(self, cache, dz, p, need_dx=True):
+        x, _ = cache
+        return {"w": (dz * x).sum(axis=0), "b": dz.sum(axis=0)}, (dz * p["w"] if need_dx else None)
+
+
+def _gain_network():
+    return LY.Network([Gain(), LY.Dense(3, "softmax")], loss="ce", input_shape=(4,))
+
+
+def test_user_layer_gradients_match_finite_differences():
+    rng = np.random.default_rng(5)
+    net = _gain_network()
+    params = {k: rng.normal(size=s) for k, s in net.param_shapes().items()}
+    x = rng.normal(size=(7, 4))
+    y = np.eye(3)[rng.integers(0, 3, 7)]
+    grads, _ = net.gradients(x, y, params)
+    eps = 1e-6
+    base = net.loss_sum(net.forward(x, params), y)
+    for key in params:
+        for idx in np.ndindex(params[key].shape):
+            q = {k: v.copy() for k, v in params.items()}
+            q[key][idx] += eps
+            step = (net.loss_sum(net.forward(x, q), y) - base) / eps
+            assert step == pytest.approx(grads[key][idx], rel=1e-4, abs=1e-5)
+
+
+def test_user_layer_trains_through_fit(spark):
+    from loomnet.operators import training as TR
+
+    # Made-up samples whose class is the position of the largest of the first three features.
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 4))
+    labels = x[:, :3].argmax(axis=1)
+    rows = [(i, [float(v) for v in x[i]], [float(c == labels[i]) for c in range(3)]) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, f array<double>, t array<double>")
+    net = _gain_network()
+    start = {(0, "w"): np.ones(4), (0, "b"): np.zeros(4), (1, "w"): rng.normal(size=(4, 3)) * 0.1,
+             (1, "b"): np.zeros(3)}
+    res = TR.fit(df, net, "f", "t", 4, 3, "k", 8, 32, TR.Adam(0.05), params=start, shard_rows=10_000)
+    losses = [h["loss"] for h in res.history]
+    assert losses[-1] < 0.5 * losses[0]
+    assert res.history[-1]["accuracy"] > 0.8
