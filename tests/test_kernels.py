@@ -204,3 +204,34 @@ def test_user_layer_trains_through_fit(spark):
     losses = [h["loss"] for h in res.history]
     assert losses[-1] < 0.5 * losses[0]
     assert res.history[-1]["accuracy"] > 0.8
+
+
+def test_user_rule_and_initializer_drive_fit(spark):
+    from loomnet.operators import training as TR
+
+    class PlainStep:
+        """A user update rule: θ ← θ − 0.1·g, written without the built-in optimizers."""
+
+        def init(self, params):
+            return {}
+
+        def update(self, params, grads, state, t):
+            return {k: w - 0.1 * grads[k] for k, w in params.items()}, state
+
+    def halves(key, shape, seed):
+        return np.full(shape, 0.5 if key[1] == "w" else 0.0)
+
+    # Made-up samples with a class given by the sign of the first feature.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 4))
+    rows = [(i, [float(v) for v in x[i]], [float(x[i, 0] > 0), float(x[i, 0] <= 0), 0.0]) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, f array<double>, t array<double>").repartition(3)
+    net = _gain_network()
+    clip = TR.Clip("norm", 1.0)
+    start = TR.fit(df, net, "f", "t", 4, 3, "k", 0, 16, PlainStep(), clip, init=halves, shard_rows=100)
+    assert all(np.array_equal(v, halves(k, v.shape, 0)) for k, v in start.params.items())
+    mine = TR.fit(df, net, "f", "t", 4, 3, "k", 3, 16, PlainStep(), clip, init=halves, shard_rows=100)
+    built_in = TR.fit(df, net, "f", "t", 4, 3, "k", 3, 16, TR.GradientDescent(0.1), clip, init=halves, shard_rows=100)
+    for k in mine.params:
+        assert np.allclose(mine.params[k], built_in.params[k], rtol=0, atol=1e-12)
+    assert not np.allclose(mine.params[(1, "w")], start.params[(1, "w")])
