@@ -220,3 +220,16 @@ def test_maxpool_forward_once_per_image(spark, sf01):
     rows = pooled.collect()
     assert len(rows) == distinct == len({(r["shard"], r["row_id"]) for r in rows})
     assert all(r["side"] == 13 and len(r["pooled"]) == 169 for r in rows)
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = scoring.score_request_stream(spark, sf001, output_dir=out)
+    n = first.count()
+    again = scoring.score_request_stream(spark, sf001, output_dir=out)
+    assert n > 0 and again.count() == n == again.select("request_id").distinct().count()
+    raw = spark.read.parquet(f"{sf001}/score_requests.parquet").select("request_id").distinct().count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id").distinct().count()
+    assert n + quarantined == raw
