@@ -233,3 +233,61 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/score_requests.parquet").select("request_id").distinct().count()
     quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id").distinct().count()
     assert n + quarantined == raw
+
+
+def _churn_by_numpy(spark, data_dir):
+    """Direct NumPy forward pass of the saved churn network over the prepared features."""
+    W = _saved(spark, data_dir, "churn_dense")
+    rows = churn.churn_features(spark, data_dir).collect()
+
+    def lrelu(z):
+        return np.where(z >= 0, z, 0.01 * z)
+
+    out = {}
+    for r in rows:
+        x = np.array(r["features"])
+        a1 = lrelu(x @ W[(0, "w")] + W[(0, "b")])
+        a2 = lrelu(a1 @ W[(1, "w")] + W[(1, "b")])
+        p = float(1 / (1 + np.exp(-(a2 @ W[(2, "w")] + W[(2, "b")])))[0])
+        out[r["row_number"]] = (r["split"], r["label"], a1, a2, p)
+    return out
+
+
+def test_churn_scoring_jobs_match_numpy(spark, sf001):
+    ref = _churn_by_numpy(spark, sf001)
+    pred = {r["row_number"]: r for r in churn.churn_predictions(spark, sf001).collect()}
+    assert set(pred) == set(ref)
+    for k, (split, y, a1, a2, p) in ref.items():
+        assert pred[k]["split"] == split and pred[k]["probability"] == pytest.approx(p, rel=1e-12)
+        assert pred[k]["predicted"] == (1 if p > 0.5 else 0)
+    layers = {(r["row_number"], r["layer"]): r["activation"] for r in churn.churn_layer_activations(spark, sf001).collect()}
+    assert len(layers) == 3 * len(ref)
+    for k, (_, _, a1, a2, p) in ref.items():
+        assert np.allclose(layers[(k, 0)], a1, rtol=1e-12) and np.allclose(layers[(k, 1)], a2, rtol=1e-12)
+        assert layers[(k, 2)] == pytest.approx([p], rel=1e-12)
+    ev = {r["split"]: r for r in churn.churn_model_evaluation(spark, sf001).collect()}
+    prec = {r["split"]: r for r in churn.churn_precision(spark, sf001).collect()}
+    for split in {v[0] for v in ref.values()}:
+        part = [v for v in ref.values() if v[0] == split]
+        ys = np.array([v[1] for v in part])
+        ps = np.array([v[4] for v in part])
+        predicted = (ps > 0.5).astype(float)
+        loss = -np.mean(ys * np.log(np.maximum(ps, 1e-15)) + (1 - ys) * np.log(np.maximum(1 - ps, 1e-15)))
+        assert ev[split]["samples"] == len(part)
+        assert ev[split]["loss"] == pytest.approx(loss, rel=1e-9)
+        assert ev[split]["accuracy"] == pytest.approx(np.mean(predicted == ys), abs=1e-12)
+        hits, total = int(((predicted == 1) & (ys == 1)).sum()), int((predicted == 1).sum())
+        assert (prec[split]["matches"], prec[split]["total"]) == (hits, total)
+        assert prec[split]["precision"] == (pytest.approx(hits / total, abs=1e-12) if total else None)
+    frozen = churn.churn_frozen_epochs(spark, sf001).collect()
+    train = sorted((k, v) for k, v in ref.items() if v[0] == "train")
+    batch_losses = []
+    for b in range(0, len(train), 64):
+        ys = np.array([v[1] for _, v in train[b:b + 64]])
+        ps = np.array([v[4] for _, v in train[b:b + 64]])
+        batch_losses.append(-np.mean(ys * np.log(np.maximum(ps, 1e-15)) + (1 - ys) * np.log(np.maximum(1 - ps, 1e-15))))
+    accuracy = np.mean([(v[4] > 0.5) == (v[1] == 1.0) for _, v in train])
+    assert sorted(r["epoch"] for r in frozen) == [0, 1, 2]
+    for r in frozen:
+        assert r["loss"] == pytest.approx(np.mean(batch_losses), rel=1e-9)
+        assert r["accuracy"] == pytest.approx(accuracy, abs=1e-12)
