@@ -58,6 +58,8 @@ def dense_positions(
     bucketed = _bucketize(df, order_col, buckets)
     cell = group_cols + ["_bucket"]
     counts = bucketed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cnt"))
+    # The running offsets are taken over the counts table: one row per (group, bucket), that is
+    # about n / rows_per_bucket rows, so even an ungrouped window here holds no data rows.
     before = Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")
     offsets = counts.withColumn(
         "_offset",
