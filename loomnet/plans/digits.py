@@ -66,10 +66,15 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(images: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quarantine rows: (kind, shard, row_id, reason) for every rejected image or label."""
-    imgs = images.dropDuplicates(["shard", "row_id"])
+    """Quarantine rows: (kind, shard, row_id, reason) for every rejected image or label.
+
+    Only keys and a well-formed flag of each image are needed, so they are taken before
+    repeated rows are dropped and no pixels are shuffled.
+    """
+    ok = (F.size("pixels") == F.col("height") * F.col("width")).alias("_ok")
+    imgs = images.select("shard", "row_id", ok).dropDuplicates(["shard", "row_id"])
     labs = labels.dropDuplicates(["shard", "row_id"])
-    ragged = imgs.filter(F.size("pixels") != F.col("height") * F.col("width")).select(
+    ragged = imgs.filter(~F.col("_ok")).select(
         F.lit("image").alias("kind"), "shard", "row_id", F.lit("pixel count differs from height*width").alias("reason")
     )
     bad_label = labs.filter(~F.col("label").between(0, 9)).select(
@@ -81,7 +86,7 @@ def rejected_records(images: DataFrame, labels: DataFrame) -> DataFrame:
     no_image = labs.join(imgs, ["shard", "row_id"], "left_anti").select(
         F.lit("label").alias("kind"), "shard", "row_id", F.lit("label without an image").alias("reason")
     )
-    good_imgs = well_formed(imgs).select("shard", "row_id")
+    good_imgs = imgs.filter(F.col("_ok")).select("shard", "row_id")
     good_labs = labs.filter(F.col("label").between(0, 9)).select("shard", "row_id")
     lost_image = good_imgs.join(good_labs, ["shard", "row_id"], "left_anti").join(
         labs.select("shard", "row_id"), ["shard", "row_id"], "left_semi"

@@ -101,3 +101,32 @@ def test_churn_classifier_beats_the_majority_class(spark, sf01):
     assert summary["n_test"] == len(test)
     assert summary["test_accuracy"] >= max(positives, 1 - positives)
     assert spark.read.parquet(f"{out}/new_record_score").count() == 1
+
+
+def test_ingest_quarantine_matches_plain_python(spark, odd):
+    import pyarrow.parquet as pq
+
+    images = {(r["shard"], r["row_id"]): len(r["pixels"]) == r["height"] * r["width"]
+              for r in pq.read_table(f"{odd}/digit_images.parquet").to_pylist()}
+    labels = {(r["shard"], r["row_id"]): 0 <= r["label"] <= 9
+              for r in pq.read_table(f"{odd}/digit_labels.parquet").to_pylist()}
+    want = set()
+    for key, ok in images.items():
+        if not ok:
+            want.add(("image", *key, "pixel count differs from height*width"))
+        if key not in labels:
+            want.add(("image", *key, "image without a label"))
+        elif ok and not labels[key]:
+            want.add(("image", *key, "its label was rejected"))
+    for key, ok in labels.items():
+        if not ok:
+            want.add(("label", *key, "label outside 0..9"))
+        if key not in images:
+            want.add(("label", *key, "label without an image"))
+        elif ok and not images[key]:
+            want.add(("label", *key, "its image was rejected"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    samples = digits.ingest_digit_files(spark, odd, output_dir=out).count()
+    got = {tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert got == want
+    assert samples == sum(1 for k, ok in images.items() if ok and labels.get(k))
