@@ -197,37 +197,59 @@ def reshape_images(
 
 
 def _pixel_sums(batches):
+    """Per task: integer pixel totals and row counts by (split, image size, copy count)."""
     acc: dict = {}
     for batch in batches:
-        split = batch.column("split").to_pylist()
-        sizes = np.asarray(batch.column("n").to_numpy(zero_copy_only=False))
+        keys = list(zip(batch.column("split").to_pylist(), batch.column("n").to_pylist(),
+                        batch.column("copies").to_pylist()))
         arr = batch.column("pixels")
         offsets = arr.offsets.to_numpy()
         values = arr.values.to_numpy(zero_copy_only=False)
-        for s in set(zip(split, sizes.tolist())):
-            rows = [i for i, key in enumerate(zip(split, sizes.tolist())) if key == s]
+        groups: dict = {}
+        for i, key in enumerate(keys):
+            groups.setdefault(key, []).append(i)
+        for key, rows in groups.items():
             mat = np.stack([values[offsets[i]:offsets[i + 1]] for i in rows]).astype(np.int64)
-            tot, cnt = acc.get(s, (np.zeros(s[1], dtype=np.int64), 0))
-            acc[s] = (tot + mat.sum(axis=0), cnt + len(rows))
-    for (split, n), (tot, cnt) in acc.items():
+            tot, cnt = acc.get(key, (np.zeros(key[1], dtype=np.int64), 0))
+            acc[key] = (tot + mat.sum(axis=0), cnt + len(rows))
+    for (split, n, copies), (tot, cnt) in acc.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([split] * n), pa.array(np.arange(n, dtype=np.int32)), pa.array(tot), pa.array(np.full(n, cnt))],
-            names=["split", "pos", "total", "images"],
+            [pa.array([split] * n), pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, copies, np.int64)),
+             pa.array(tot), pa.array(np.full(n, cnt, np.int64))],
+            names=["split", "pos", "copies", "total", "images"],
         )
 
 
-def pixel_column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+MAX_BROADCAST_REPEATS = 5_000_000
+
+
+def pixel_column_sums(spark: SparkSession, data_dir: str, max_broadcast_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """Per split and pixel position, the total over distinct well-formed images.
 
-    Each task sums its own images with NumPy and emits one partial row per position; the
-    shuffle moves tasks × positions rows, not images × positions.
+    Repeated image rows are exact copies. Only their keys are shuffled, to count the copies
+    of each image; when the repeated keys fit the broadcast bound they are broadcast and
+    every row carries its copy count c. Each task sums its rows with NumPy by (split, c)
+    and emits one partial row per position; after the global sum, the totals for c are
+    divided by c, exactly, since they add c identical images. With more repeated keys than
+    the bound, rows are de-duplicated by a shuffle first. Either way the final shuffle moves
+    tasks × positions rows, not images × positions.
     """
-    imgs = well_formed(distinct_images(spark, data_dir)).select(
-        split_of("shard").alias("split"), F.size("pixels").alias("n"), "pixels"
+    rows = well_formed(read_table(spark, data_dir, "digit_images")).select(
+        "shard", "row_id", split_of("shard").alias("split"), F.size("pixels").alias("n"), "pixels"
     ).filter(F.col("split").isNotNull())
-    schema = "split string, pos int, total long, images long"
-    partial = imgs.mapInArrow(_pixel_sums, schema)
-    return partial.groupBy("split", "pos").agg(F.sum("total").alias("total"), F.sum("images").alias("images"))
+    repeated = rows.groupBy("shard", "row_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    if repeated.count() <= max_broadcast_repeats:
+        counted = rows.join(F.broadcast(repeated), ["shard", "row_id"], "left").withColumn(
+            "copies", F.coalesce(F.col("copies"), F.lit(1)).cast("long"))
+    else:
+        counted = rows.dropDuplicates(["shard", "row_id"]).withColumn("copies", F.lit(1).cast("long"))
+    schema = "split string, pos int, copies long, total long, images long"
+    partial = counted.select("split", "n", "copies", "pixels").mapInArrow(_pixel_sums, schema)
+    by_copies = partial.groupBy("split", "pos", "copies").agg(
+        F.sum("total").alias("total"), F.sum("images").alias("images"))
+    exact = by_copies.select(
+        "split", "pos", F.expr("total div copies").alias("total"), F.expr("images div copies").alias("images"))
+    return exact.groupBy("split", "pos").agg(F.sum("total").alias("total"), F.sum("images").alias("images"))
 
 
 def _square_images(df: DataFrame) -> DataFrame:

@@ -130,3 +130,9 @@ def test_ingest_quarantine_matches_plain_python(spark, odd):
     got = {tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert got == want
     assert samples == sum(1 for k, ok in images.items() if ok and labels.get(k))
+
+
+def test_pixel_column_sums_same_by_broadcast_and_by_shuffle(spark, odd):
+    by_broadcast = sorted(map(tuple, digits.pixel_column_sums(spark, odd).collect()))
+    by_shuffle = sorted(map(tuple, digits.pixel_column_sums(spark, odd, max_broadcast_repeats=0).collect()))
+    assert by_broadcast == by_shuffle and by_broadcast
