@@ -79,7 +79,8 @@ def _known(ranges: int, owner: np.ndarray, payload: np.ndarray) -> Iterator[pa.R
                                pa.array([owner[some].tobytes()]), pa.array([payload[some].tobytes()])], names=NAMES)
 
 
-def _settle(table: pa.Table, mode: str) -> pa.Table:
+def _settle(table: pa.Table, ranges: int, mode: str) -> pa.Table:
+    """Compare the fingerprints of one range; what is found goes out by ranges of owners."""
     is_known = table.column("settled").to_numpy()
     fresh, known = table.filter(pa.array(~is_known)), table.filter(pa.array(is_known))
     hashes, owner, place = _distinct((unpack(fresh["hashes"], np.uint64), unpack(fresh["owners"], np.int64), unpack(fresh["places"], np.int32)), mode)
@@ -91,6 +92,14 @@ def _settle(table: pa.Table, mode: str) -> pa.Table:
     payload = hashes if mode == "owners" else place
     owner = np.r_[owner[again], unpack(known["owners"], np.int64)]
     payload = np.r_[payload[again], unpack(known["places"], payload.dtype)]
+    part = (owner.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(ranges)
+    order = np.lexsort((payload, owner, part))
+    at, _ = runs(part[order])
+    return pa.table({"part": pa.array(part[order][at], pa.int32()), "owners": binaries(owner[order], at), "places": binaries(payload[order], at)})
+
+
+def _by_owner(table: pa.Table, dtype: type) -> pa.Table:
+    owner, payload = unpack(table["owners"], np.int64), unpack(table["places"], dtype)
     order = np.lexsort((payload, owner))
     at, _ = runs(owner[order])
     return pa.table({"owner": owner[order][at], "places": binaries(payload[order], at)})
@@ -108,7 +117,7 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
 
     ``entries`` may add a fourth array that marks places it already knows to belong there.
 
-    An owner may have several rows. There are as many hash ranges as shuffle partitions, which
+    Every owner has one row. There are as many hash ranges as shuffle partitions, which
     is what sizes a task; set ``spark.sql.shuffle.partitions`` by the input.
     """
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -127,4 +136,6 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
         if held:
             yield from _pack(ranges, tuple(np.concatenate(x) for x in zip(*held, strict=True)), mode)
 
-    return df.mapInArrow(pack, PACKED).groupBy("range").applyInArrow(lambda t: _settle(t, mode), "owner long, places binary")
+    kind = np.uint64 if mode == "owners" else np.int32
+    found = df.mapInArrow(pack, PACKED).groupBy("range").applyInArrow(lambda t: _settle(t, ranges, mode), "part int, owners binary, places binary")
+    return found.groupBy("part").applyInArrow(lambda t: _by_owner(t, kind), "owner long, places binary")

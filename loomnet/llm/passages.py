@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomnet.llm import textscan
-from loomnet.llm.fingerprints import Entries, repeated, unpack
+from loomnet.llm.fingerprints import Entries, repeated
 from loomnet.sources.tables import read_table
 
 PERIOD = 21
@@ -23,15 +23,15 @@ def marks(column: pa.ChunkedArray | pa.Array, rows: range, firsts: np.ndarray) -
     out = [np.zeros(0, np.int64)]
     for i, row in enumerate(rows):
         if column[row].is_valid:
-            places = unpack(column[row].values, np.int32)
+            places = np.frombuffer(column[row].as_buffer(), np.int32)
             out.append(places[places < firsts[i + 1] - firsts[i]] + firsts[i])
     return np.concatenate(out)
 
 
 def with_places(docs: DataFrame, places: DataFrame, name: str = "places") -> DataFrame:
-    """Every document with its lists of places, null where it has none."""
-    lists = places.groupBy("owner").agg(F.collect_list("places").alias(name))
-    return docs.join(lists, docs["doc_id"].eqNullSafe(lists["owner"]), "left").drop("owner")
+    """Every document with its places in a column, null where it has none."""
+    places = places.withColumnRenamed("places", name)
+    return docs.join(places, docs["doc_id"] == places["owner"], "left").drop("owner")
 
 
 def anchors(width: int, batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -69,7 +69,7 @@ def repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     Two equal windows of ``width`` words always hold, at the same offset, an anchor that
     starts at a cover position of both documents, whatever their positions are. Only anchors
     (5 of 21 positions) of all documents are compared; windows around repeated anchors are
-    then compared whole, with another fingerprint. ``places`` is a list of int32 arrays in
+    then compared whole, with another fingerprint. ``places`` is an array of int32 in
     binary form, null for a document without repeated windows or text.
     """
     if width < PERIOD:
@@ -95,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
                 total.append(len(words))
                 if places.is_valid:
-                    starts = unpack(places.values, np.int32)
+                    starts = np.frombuffer(places.as_buffer(), np.int32)
                     cover = np.zeros(len(words) + width + 1, np.int64)
                     starts = starts[starts < len(words)]
                     np.add.at(cover, starts, 1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomnet.llm import textscan
-from loomnet.llm.fingerprints import Entries, repeated, runs, unpack
+from loomnet.llm.fingerprints import Entries, repeated, runs
 from loomnet.llm.passages import marks, with_places
 from loomnet.sources.tables import read_table
 
@@ -135,18 +135,34 @@ def stretches(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
         yield whole, ids[row + owner], (first - offsets[owner]).astype(np.int32)
 
 
+def _marked(batch: pa.RecordBatch, name: str, row: int, offsets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which stretches start at a place of the column ``name``."""
+    at = np.zeros(int(offsets[-1]) + 1, bool)
+    at[marks(batch[name], range(row, row + len(offsets) - 1), offsets)] = True
+    return at[first]
+
+
+def open_anchors(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
+    """Anchors of the stretches that are the first of their kind."""
+    ids = np.asarray(batch["doc_id"].fill_null(-1), np.int64)
+    for row, data, offsets, first, _, anchor in _stretches(batch, length):
+        left = ~_marked(batch, "settled", row, offsets, first)
+        first, anchor = first[left], anchor[left]
+        sums = textscan.running_sums(textscan.byte_weights(9)[data])
+        owner = np.searchsorted(offsets, first, "right") - 1
+        yield textscan.span_hashes(sums, anchor, anchor + ANCHOR), ids[row + owner], (first - offsets[owner]).astype(np.int32)
+
+
 def single_strings(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
-    """Strings that no earlier stretch settles, one of each from the suffix array of a slice.
+    """Strings of the stretches that differ, one of each from the suffix array of a slice.
 
     The other ones of a slice are marked as known, as are the ends of settled stretches.
     """
     ids = np.asarray(batch["doc_id"].fill_null(-1), np.int64)
     for row, data, offsets, first, last, _ in _stretches(batch, length):
-        settled = np.zeros(len(data) + 1, bool)
-        settled[marks(batch["settled"], range(row, row + len(offsets) - 1), offsets)] = True
-        done = settled[first]
+        done, differs = (_marked(batch, name, row, offsets, first) for name in ("settled", "open"))
         ends = np.r_[first[done], last[done]]
-        start = textscan.gather(np.arange(len(data)), first[~done], (last - first + 1)[~done])
+        start = textscan.gather(np.arange(len(data)), first[differs], (last - first + 1)[differs])
         again, hashes = np.zeros(len(start), bool), np.zeros(len(start), np.uint64)
         if len(start):
             at, size = runs(start - np.arange(len(start)))
@@ -171,11 +187,13 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
     their ``length`` bytes cover all that such strings cover.
 
     Only text around anchors that occur twice can repeat. Where the whole stretch around an
-    anchor occurred before, it is settled at once. The rest goes to suffix arrays, one for each
-    slice of text, and the distinct strings of all slices are merged in sorted ranges.
+    anchor occurred before, it is settled at once. Where stretches around one anchor differ,
+    their text goes to suffix arrays, one for each slice of text, and the distinct strings of
+    all slices are merged in sorted ranges.
     """
     near = with_places(docs, repeated(docs, lambda b: anchors(length, b)), "anchors")
     ready = with_places(near, repeated(near, lambda b: stretches(length, b), "later"), "settled")
+    ready = with_places(ready, repeated(ready, lambda b: open_anchors(length, b)), "open")
     return repeated(ready, lambda b: single_strings(length, b), "later")
 
 
@@ -200,7 +218,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                     kept.append(data.tobytes())
                     counts.append((len(data), 0, 0))
                     continue
-                starts = unpack(places.values, np.int32)
+                starts = np.frombuffer(places.as_buffer(), np.int32)
                 cover = np.zeros(len(data) + length + 1, np.int32)
                 starts = starts[starts < len(data)]
                 np.add.at(cover, starts, 1)
