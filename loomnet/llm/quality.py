@@ -110,17 +110,20 @@ def gumbel_top(weights: DataFrame, size: int, seed: int) -> DataFrame:
     return above.unionByName(rest).drop("key")
 
 
-def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 0, most_good: int = 20_000) -> DataFrame:
     """The documents that importance resampling keeps: doc_id and log_weight.
 
     ``labels`` has doc_id and quality (1 good, 0 bad, else ignored). One n-gram model comes
-    from the good documents, one from all. The sample is as large as the number of documents
+    from about ``most_good`` of the good documents, whose ids go to every task, one from all. The sample is as large as the number of documents
     beyond the weight that best parts good from bad labelled ones, so only documents near that
     weight are left to chance. Texts without tokens weigh 0. Without labels of both kinds, all
     documents are kept.
     """
     labelled = labels.filter("quality in (0, 1)").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    good = docs.select("doc_id", "text").join(labelled.filter("good").select("doc_id"), "doc_id")
+    good = labelled.filter("good").select("doc_id")
+    share = min(1.0, most_good / max(1, good.count()))
+    good = good.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    good = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id")
     weights = materialize(score_texts(docs, log_ratio(gram_counts(good), gram_counts(docs))), "log_weights")
     cut = best_cut(weights.join(labelled, "doc_id"))
     return gumbel_top(weights, weights.filter(F.col("log_weight") >= F.lit(cut)).count(), seed)

@@ -135,22 +135,31 @@ def stretches(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
         yield whole, ids[row + owner], (first - offsets[owner]).astype(np.int32)
 
 
-def _marked(batch: pa.RecordBatch, name: str, row: int, offsets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which stretches start at a place of the column ``name``."""
+def _marked(column: pa.Array, row: int, offsets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which stretches start at a place in ``column``."""
     at = np.zeros(int(offsets[-1]) + 1, bool)
-    at[marks(batch[name], range(row, row + len(offsets) - 1), offsets)] = True
+    at[marks(column, range(row, row + len(offsets) - 1), offsets)] = True
     return at[first]
 
 
 def open_anchors(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
-    """Anchors of the stretches that are the first of their kind."""
-    ids = np.asarray(batch["doc_id"].fill_null(-1), np.int64)
-    for row, data, offsets, first, _, anchor in _stretches(batch, length):
-        left = ~_marked(batch, "settled", row, offsets, first)
-        first, anchor = first[left], anchor[left]
+    """Surroundings of the anchors of stretches that are the first of their kind.
+
+    A string reaches at least ``half`` bytes to the left of its anchor or beyond it to the
+    right, so two equal strings also share that side. Places count in halves: even for the
+    left side of a stretch, odd for its right side.
+    """
+    ids, half = np.asarray(batch["doc_id"].fill_null(-1), np.int64), (length - ANCHOR) // 2
+    for row, data, offsets, first, last, anchor in _stretches(batch, length):
+        left = ~_marked(batch["settled"], row, offsets, first)
+        first, last, anchor = first[left], last[left], anchor[left]
         sums = textscan.running_sums(textscan.byte_weights(9)[data])
-        owner = np.searchsorted(offsets, first, "right") - 1
-        yield textscan.span_hashes(sums, anchor, anchor + ANCHOR), ids[row + owner], (first - offsets[owner]).astype(np.int32)
+        early, late = first <= anchor - half, last > anchor - half
+        hashes = np.r_[textscan.span_hashes(sums, anchor[early] - half, anchor[early] + ANCHOR),
+                       ~textscan.span_hashes(sums, anchor[late], anchor[late] + ANCHOR + half)]
+        place, side = np.r_[first[early], first[late]], np.repeat([0, 1], [early.sum(), late.sum()])
+        owner = np.searchsorted(offsets, place, "right") - 1
+        yield hashes, ids[row + owner], (2 * (place - offsets[owner]) + side).astype(np.int32)
 
 
 def single_strings(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -159,10 +168,14 @@ def single_strings(length: int, batch: pa.RecordBatch) -> Iterator[Entries]:
     The other ones of a slice are marked as known, as are the ends of settled stretches.
     """
     ids = np.asarray(batch["doc_id"].fill_null(-1), np.int64)
-    for row, data, offsets, first, last, _ in _stretches(batch, length):
-        done, differs = (_marked(batch, name, row, offsets, first) for name in ("settled", "open"))
+    for row, data, offsets, first, last, anchor in _stretches(batch, length):
+        done = _marked(batch["settled"], row, offsets, first)
+        sides = 2 * first[:, None] + [0, 1]
+        left, right = _marked(batch["open"], row, 2 * offsets, sides.ravel()).reshape(-1, 2).T
+        middle = np.clip(anchor - (length - ANCHOR) // 2 + 1, first, last + 1)  # the right side's first string
+        begin, end = np.where(left, first, middle), np.where(right, last + 1, middle)
         ends = np.r_[first[done], last[done]]
-        start = textscan.gather(np.arange(len(data)), first[differs], (last - first + 1)[differs])
+        start = textscan.gather(np.arange(len(data)), begin, end - begin)
         again, hashes = np.zeros(len(start), bool), np.zeros(len(start), np.uint64)
         if len(start):
             at, size = runs(start - np.arange(len(start)))
