@@ -81,7 +81,7 @@ def dense_positions(
 def tail_count(n: Column, fraction: float) -> Column:
     """floor(n * fraction) in exact decimal arithmetic (0.29 of 100 is 29, not 28)."""
     frac = Decimal(str(fraction))
-    return F.floor(n.cast("decimal(38,0)") * F.lit(frac)).cast("long")
+    return F.floor(n.cast("decimal(20,0)") * F.lit(frac)).cast("long")
 
 
 def holdout_split(

@@ -163,12 +163,14 @@ def line_adam_series(
 def loss_surface_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-series mean squared error over a 100 × 100 grid of (w, b) in {0, 0.01, …, 0.99}.
 
-    With ``output_dir`` the surface is also written as CSV ``w,b,l`` per series.
+    The surface is also written as CSV ``w,b,l`` per series, to ``output_dir`` or a fresh folder
+    under the shared checkpoint folder.
     """
+    from loomnet.session import work_dir
+
     surface = linefit.loss_surface(_series_moments(spark, data_dir), 100, 100, ["series"])
-    if output_dir:
-        (surface.select("series", "w", "b", F.col("loss").alias("l"))
-         .write.mode("overwrite").partitionBy("series").option("header", True).csv(output_dir))
+    (surface.select("series", "w", "b", F.col("loss").alias("l")).repartition("series")
+     .write.mode("overwrite").partitionBy("series").option("header", True).csv(output_dir or work_dir(spark, "loss_surface")))
     return surface
 
 
@@ -240,7 +242,8 @@ def synthetic_line_dataset(spark: SparkSession, data_dir: str, seed: int = 42) -
     ids = read_table(spark, data_dir, "points").select("point_id")
     weight = _unit_uniform(seed, F.lit(-1), F.lit(0), 11) - F.lit(0.5 / float(1 << 53))
     bias = _unit_uniform(seed, F.lit(-1), F.lit(1), 11) - F.lit(0.5 / float(1 << 53))
-    x = (_unit_uniform(seed, F.lit(0), F.col("point_id"), 12)).cast("float")
+    # 24 bits fit a FLOAT exactly, so no draw is rounded up to 1
+    x = (F.floor(_unit_uniform(seed, F.lit(0), F.col("point_id"), 12) * F.lit(1 << 24)) / F.lit(float(1 << 24))).cast("float")
     return ids.select(
         "point_id", x.alias("x"), (bias + weight * x.cast("double")).cast("float").alias("y"),
         weight.alias("weight"), bias.alias("bias"),

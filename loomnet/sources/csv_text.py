@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive runs need no backtracking, so a field may have any length. Each field follows a
+# comma; one is put before the line, so that an empty first field counts too.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = f",({QUOTED}|[^,]*+)"
+NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 # Field names of a customer export line, in order (14 fields).
 CUSTOMER_FIELDS = [
@@ -44,14 +48,13 @@ def cast_columns(df: DataFrame, columns: list[str], to: str = "double", strict:
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'^"((?:[^"]|"")*)"$', 1)
-    quoted = f.rlike(r'^"(?:[^"]|"")*"$')
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
+    inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    return F.when(f.rlike(f"^{QUOTED}$"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def csv_fields(line: Column) -> Column:
     """Array of the line's fields with CSV quoting resolved."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def strip_line_end(line: Column) -> Column:
@@ -61,12 +64,13 @@ def strip_line_end(line: Column) -> Column:
 
 def number(f: Column) -> Column:
     """A field parsed as a double after trimming spaces; NULL when it is not a number."""
-    return F.trim(f).try_cast("double")
+    return F.when(F.trim(f).rlike(NUMBER), F.trim(f).try_cast("double"))
 
 
 def whole_number(f: Column) -> Column:
+    """A field parsed as a long, exactly; a number with a zero fraction counts too."""
     d = number(f)
-    return F.when(d == F.floor(d), d.cast("long"))
+    return F.when(d.isNotNull(), F.coalesce(F.trim(f).try_cast("long"), F.when(d == F.rint(d), d.try_cast("long"))))
 
 
 def customer_record(fields: Column, check_ids: bool = True, check_target: bool = True) -> Column:
@@ -93,5 +97,5 @@ def customer_record(fields: Column, check_ids: bool = True, check_target: bool =
         num[3].alias("credit_score"), f[4].alias("geography"), f[5].alias("gender"),
         num[6].alias("age"), num[7].alias("tenure"), num[8].alias("balance"), num[9].alias("products"),
         num[10].alias("has_card"), num[11].alias("is_active"), num[12].alias("salary"),
-        target.cast("int").alias("exited"),
+        target.try_cast("int").alias("exited"),
     )

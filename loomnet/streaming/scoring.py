@@ -26,7 +26,6 @@ def score_stream(
     encoding: "churn.ChurnEncoding",
     params: dict,
     output_dir: str,
-    dedup_delay: str = "1 day",
     max_files_per_trigger: int = 100,
     file_glob: str = "*.parquet",
 ):
@@ -36,34 +35,30 @@ def score_stream(
     stream = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob).parquet(requests_dir)
-        .withWatermark("received_at", dedup_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
+        .dropDuplicates(["request_id"])  # no watermark: a late request still counts
     )
     parsed = churn.parse_requests(stream)
     ok = F.col("valid") & F.col("gender").isin(*churn.GENDERS)
-    quarantined = parsed.filter(~ok).select(
-        "request_id", "branch", "event_time",
-        F.coalesce(F.col("reason"), F.lit("gender is not Male or Female")).alias("reason"),
-    )
-    feats = parsed.filter(ok).select(
-        "request_id", "branch", "event_time", encoding.scaled(encoding.raw_vector()).alias("features")
-    )
-    scored = score(feats, churn.churn_network(), params, "features", churn.WIDTH, ["request_id", "branch", "event_time"])
-    p = F.col("probabilities")[0]
-    results = scored.select("request_id", "branch", "event_time", p.alias("probability"), binarize(p).alias("predicted"))
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{output_dir}/results/batch={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        feats = batch.filter(ok).select("request_id", "branch", "event_time", encoding.scaled(encoding.raw_vector()).alias("features"))
+        scored = score(feats, churn.churn_network(), params, "features", churn.WIDTH, ["request_id", "branch", "event_time"])
+        p = F.col("probabilities")[0]
+        scored.select("request_id", "branch", "event_time", p.alias("probability"), binarize(p).alias("predicted")).write.mode(
+            "overwrite").parquet(f"{output_dir}/results/batch={batch_id}")
+        batch.filter(~F.coalesce(ok, F.lit(False))).select(
+            "request_id", "branch", "event_time", F.coalesce(F.col("reason"), F.lit("gender is not Male or Female")).alias("reason"),
+        ).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
+        batch.unpersist()
+
+    parsed.writeStream.foreachBatch(write).option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
 
-    def write_quarantine(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
 
-    q1 = (results.writeStream.foreachBatch(write).option("checkpointLocation", f"{output_dir}/_checkpoint/results")
-          .trigger(availableNow=True).start())
-    q2 = (quarantined.writeStream.foreachBatch(write_quarantine)
-          .option("checkpointLocation", f"{output_dir}/_checkpoint/quarantine").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +70,11 @@ def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     enc, _ = churn.fit_encoding(churn.split_rows(spark, data_dir))
     enc.save(spark, f"{out}/encoding")
     params = load_params(read_table(spark, data_dir, "model_params"), "churn_dense")
-    score_stream(spark, data_dir, enc, params, out, file_glob="score_requests.parquet")
+    table = f"{data_dir.rstrip('/')}/score_requests.parquet"
+    if _is_folder(spark, table):
+        score_stream(spark, table, enc, params, out)
+    else:
+        score_stream(spark, data_dir, enc, params, out, file_glob="score_requests.parquet")
     return spark.read.parquet(f"{out}/results").select("request_id", "branch", "event_time", "probability", "predicted")
 
 
