@@ -18,13 +18,13 @@ BUCKETS = 1 << 10
 
 def line_words(line: Column) -> Column:
     """Hashes of the words between spaces, in lower case."""
-    return F.transform(F.filter(F.split(F.lower(line), " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: F.xxhash64(w))
 
 
-def word_counts(lines: DataFrame) -> list[int]:
-    """How many words of all lines fall into each hash bucket."""
-    words = lines.select(F.explode(F.split(F.lower("line"), " ")).alias("word")).filter("word <> ''")
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")).count()
+def word_counts(docs: DataFrame) -> list[int]:
+    """How many words of all texts fall into each hash bucket."""
+    buckets = F.transform(line_words(F.replace("text", F.lit("\n"), F.lit(" "))), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    counts = docs.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
     table = {r["bucket"]: r["count"] for r in counts.collect()}  # at most one row per bucket
     return [table.get(b, 0) for b in range(BUCKETS)]
 
@@ -44,42 +44,66 @@ def line_grams(line: Column, ranks: Column) -> Column:
     of all five. A shorter line is its whole word sequence; one without words is empty.
     """
     def runs(words: Column) -> Column:
-        def gram(i: Column) -> Column:
-            rank = F.get(ranks, F.pmod(F.get(words, i - 1), F.lit(BUCKETS)).cast("int"))
-            return F.shiftleft(rank.cast("long"), 50).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice(words, i, WORDS)), 14))
+        def gram(word: Column, i: Column) -> Column:
+            rank = F.get(ranks, F.pmod(word, F.lit(BUCKETS)).cast("int"))
+            whole = F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS)])  # skips what a short line lacks
+            return F.shiftleft(rank.cast("long"), 50).bitwiseOR(F.shiftrightunsigned(whole, 14))
 
-        at = F.sequence(F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
-        return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(F.sort_array(F.array_distinct(F.transform(at, gram))))
+        starts = F.slice(words, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
+        return F.sort_array(F.array_distinct(F.transform(starts, gram)))
 
     # as the element of an array, the words are worked out once for all runs
     return F.get(F.transform(F.array(line_words(line)), runs), F.lit(0))
 
 
-def similar_earlier(lines: DataFrame, ranks: Column) -> DataFrame:
-    """Places (doc_id, line_no) of the distinct lines that resemble an earlier one.
+def line_start(line: Column, ranks: Column) -> Column:
+    """Number of runs of a line, and the first of them: similar lines have one of these in common."""
+    def start(grams: Column) -> Column:
+        n = F.size(grams)
+        return F.struct(n.alias("n"), F.slice(grams, 1, (n - F.ceil(n * 3 / 4) + 1).cast("int")).alias("prefix"))
 
-    ``lines`` has place (doc_id, line_no) and line. Two lines that share 75% of their runs have
-    one in common among the first quarter of both, in lengths that allow it, and close enough
-    to the start that what follows can still reach the needed overlap.
-    """
-    sets = lines.select("place", line_grams(F.col("line"), ranks).alias("grams")).filter("size(grams) > 0").withColumn("n", F.size("grams"))
-    prefix = F.slice("grams", 1, (F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).cast("int"))
-    heads = sets.select("place", "n", F.posexplode(prefix).alias("at", "gram"))
-    both_ends = heads.groupBy("gram").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high").select("gram")
-    heads = materialize(heads.join(both_ends, "gram"), "line_prefixes")
-    a, b = heads.alias("a"), heads.alias("b")
-    needed = F.ceil((F.col("a.n") + F.col("b.n")) * 3 / 7)
-    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") < F.col("b.place"))
-                   & (4 * F.least("a.n", "b.n") >= 3 * F.greatest("a.n", "b.n"))
-                   & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed))
-    pairs = materialize(pairs.select(F.col("a.place").alias("earlier"), F.col("b.place").alias("later")).distinct(), "line_pairs")
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
-    texts = materialize(sets.join(asked, "place").select("place", "grams"), "line_grams")
+    return F.get(F.transform(F.array(line_grams(line, ranks)), start), F.lit(0))
+
+
+def alike(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
+    """Places of the later lines of those ``pairs`` (earlier, later) that share 75% of their runs."""
+    pairs = materialize(pairs.distinct(), "line_pairs")
+    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct().select("place.*")
+    texts = lines.join(asked, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), line_grams(F.col("line"), ranks).alias("grams"))
+    texts = materialize(texts, "line_grams")
     x = texts.select(F.col("place").alias("earlier"), F.col("grams").alias("x"))
     y = texts.select(F.col("place").alias("later"), F.col("grams").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    alike = pairs.join(x, "earlier").join(y, "later").filter(4 * common >= 3 * (F.size("x") + F.size("y") - common))
-    return alike.select("later").distinct().select("later.*")
+    found = pairs.join(x, "earlier").join(y, "later").withColumn("common", common)
+    found = found.filter(4 * F.col("common") >= 3 * (F.size("x") + F.size("y") - F.col("common")))
+    return materialize(found.select("later").distinct(), "similar_lines")
+
+
+def similar_earlier(firsts: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
+    """Places (doc_id, line_no) of the distinct lines that resemble an earlier one.
+
+    ``firsts`` has place (doc_id, line_no) and start of every distinct line. Two lines that
+    share 75% of their runs have one in common among the first quarter of both, in lengths that
+    allow it, and close enough to the start that what follows can still reach the needed
+    overlap. Lines are first compared with the earliest line of each such run, which settles
+    large groups of near copies; only lines still open then meet the other earlier ones.
+    """
+    heads = firsts.select("place", "start.n", F.posexplode("start.prefix").alias("at", "gram"))
+    shared = heads.groupBy("gram").count().filter("count > 1").select("gram")
+    heads = materialize(heads.join(shared, "gram"), "line_prefixes")
+    leaders = heads.groupBy("gram").agg(F.min(F.struct("place", "n", "at")).alias("first")).select("gram", "first.*")
+
+    def meet(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        a, b = earlier.alias("a"), later.alias("b")
+        needed = F.ceil((F.col("a.n") + F.col("b.n")) * 3 / 7)
+        reach = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") < F.col("b.place")) & (reach >= needed))
+        return pairs.select(F.col("a.place").alias("earlier"), F.col("b.place").alias("later"))
+
+    settled = alike(meet(leaders, heads), lines, ranks)
+    open_ = heads.join(settled, heads["place"] == settled["later"], "left_anti")
+    others = heads.join(leaders.select("gram", "place"), ["gram", "place"], "left_anti")
+    return settled.unionByName(alike(meet(others, open_), lines, ranks)).select("later.*")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -92,10 +116,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter("trim(line) <> ''")
+    ranks = rare_first(word_counts(docs))
     firsts = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("line").alias("line"))
-    firsts = materialize(firsts.select("place", "line"), "distinct_lines")
-    new = firsts.select("place.doc_id", "place.line_no").join(similar_earlier(firsts, rare_first(word_counts(firsts))), ["doc_id", "line_no"], "left_anti")
+        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(line_start(F.col("line"), ranks)).alias("start"))
+    firsts = materialize(firsts.select("place", "start"), "distinct_lines")
+    new = firsts.select("place.*").join(similar_earlier(firsts, lines, ranks), ["doc_id", "line_no"], "left_anti")
     kept = new.groupBy(F.col("doc_id").alias("kept_id")).agg(F.collect_set("line_no").alias("kept"))
     all_lines = F.split("text", "\n")
     stays = lambda line, i: (F.trim(line) == "") | F.array_contains(F.coalesce("kept", F.array().cast("array<int>")), i)
