@@ -13,7 +13,7 @@ from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
 WORDS = 5
-BUCKETS = 1 << 10
+RANK_BITS = 14
 
 
 def line_words(line: Column) -> Column:
@@ -21,39 +21,42 @@ def line_words(line: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: F.xxhash64(w))
 
 
-def word_counts(docs: DataFrame) -> list[int]:
-    """How many words of all texts fall into each hash bucket."""
-    buckets = F.transform(line_words(F.replace("text", F.lit("\n"), F.lit(" "))), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    counts = docs.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
-    table = {r["bucket"]: r["count"] for r in counts.collect()}  # at most one row per bucket
-    return [table.get(b, 0) for b in range(BUCKETS)]
+def line_runs(line: Column) -> Column:
+    """Hashes of the runs of five words of a line; a shorter line is its whole word sequence."""
+    def runs(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
+        # get() gives null beyond the end of a short line, which the hash skips
+        return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS)]))
+
+    # as the element of an array, the words are worked out once for all runs
+    return F.get(F.transform(F.array(line_words(line)), runs), F.lit(0))
+
 
+def run_ranks(lines: DataFrame) -> Column:
+    """A rank for the upper bits of a run's hash, rising with how many runs of all lines have them.
 
-def rare_first(counts: list[int]) -> Column:
-    """From 0 for the rarest bucket of words to BUCKETS - 1 for the most frequent one."""
-    rank = [0] * BUCKETS
-    for r, b in enumerate(sorted(range(BUCKETS), key=lambda b: (counts[b], b))):
-        rank[b] = r
-    return F.array(*[F.lit(r) for r in rank])
+    The table has a fixed size. A run that many near copies share lifts its rank well above those
+    of rare runs at any size of the input, as both grow with it.
+    """
+    bits = F.transform(line_runs(F.col("line")), lambda h: F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int"))
+    counts = lines.select(F.explode(bits).alias("bits")).groupBy("bits").count()
+    table = {r["bits"]: r["count"] for r in counts.collect()}  # at most 2 ** RANK_BITS rows
+    rank = [0] * (1 << RANK_BITS)
+    for r, b in enumerate(sorted(range(len(rank)), key=lambda b: (table.get(b, 0), b))):
+        rank[b] = r - len(rank) // 2  # so that signed numbers keep the order
+    return F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
 
 
 def line_grams(line: Column, ranks: Column) -> Column:
     """The distinct runs of five words of a line as fingerprints, the rarest first.
 
-    The upper bits of a fingerprint hold the rank of the run's first word, the others a hash
-    of all five. A shorter line is its whole word sequence; one without words is empty.
+    The rank takes the place of the upper bits it was looked up by, so no bit is lost.
     """
-    def runs(words: Column) -> Column:
-        def gram(word: Column, i: Column) -> Column:
-            rank = F.get(ranks, F.pmod(word, F.lit(BUCKETS)).cast("int"))
-            whole = F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS)])  # skips what a short line lacks
-            return F.shiftleft(rank.cast("long"), 50).bitwiseOR(F.shiftrightunsigned(whole, 14))
-
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
-        return F.sort_array(F.array_distinct(F.transform(starts, gram)))
+    def ranked(h: Column) -> Column:
+        rank = F.get(ranks, F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int"))
+        return F.shiftleft(rank, 64 - RANK_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << 64 - RANK_BITS) - 1)))
 
-    # as the element of an array, the words are worked out once for all runs
-    return F.get(F.transform(F.array(line_words(line)), runs), F.lit(0))
+    return F.sort_array(F.array_distinct(F.transform(line_runs(line), ranked)))
 
 
 def line_start(line: Column, ranks: Column) -> Column:
@@ -116,7 +119,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter("trim(line) <> ''")
-    ranks = rare_first(word_counts(docs))
+    ranks = run_ranks(lines)
     firsts = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(line_start(F.col("line"), ranks)).alias("start"))
     firsts = materialize(firsts.select("place", "start"), "distinct_lines")
