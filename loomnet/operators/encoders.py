@@ -7,11 +7,10 @@ and applied as one projection on the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loomnet.session import collect_bounded
+from loomnet.session import collect_bounded, materialize
 
 MAX_CLASSES = 100_000
 
@@ -29,10 +28,20 @@ def class_values(df: DataFrame, col: str) -> list:
 
 
 def class_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, class_id): distinct non-null values in the column type's own order, from 0."""
-    classes = class_values(df, col)
-    schema = T.StructType([T.StructField("value", df.schema[col].dataType), T.StructField("class_id", T.IntegerType())])
-    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(classes)], schema)
+    """(value, class_id): distinct non-null values in the column type's own order, from 0.
+
+    Any number of classes works: the values are sorted in ranges, one range per task, and
+    numbered by their place in the range plus the sizes of the ranges before it.
+    """
+    values = df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    # monotonically_increasing_id holds the partition in the upper bits and the place in the lower 33
+    placed = values.repartitionByRange("value").sortWithinPartitions("value").withColumn("_id", F.monotonically_increasing_id())
+    placed = materialize(placed, "classes").select("value", F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place"))
+    # one row per range, so this window is as small as the number of partitions
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    return materialize(numbered.select("value", (F.col("_offset") + F.col("_place")).cast("int").alias("class_id")), "class_index")
 
 
 def fit_classes(df: DataFrame, col: str) -> list:
@@ -65,6 +74,18 @@ def one_hot(value: Column, classes: list, not_found: float = -1.0) -> Column:
     return F.when(seen, F.array(*hits)).otherwise(F.array(*miss))
 
 
+def one_hot_columns(df: DataFrame, col: str, classes: list, not_found: float = -1.0) -> DataFrame:
+    """Put one numeric column per class, named ``col_class``, in the place of ``col``.
+
+    A value equal to no class, or NULL, gives ``not_found`` in the first of them and 0 in the
+    others. All other columns stay as they are.
+    """
+    marks = one_hot(df[col], classes, not_found)
+    by_class = [marks[i].alias(f"{col}_{c}") for i, c in enumerate(classes)]
+    at = df.columns.index(col)
+    return df.select(*[df[c] for c in df.columns[:at]], *by_class, *[df[c] for c in df.columns[at + 1:]])
+
+
 def scaler_fit(df: DataFrame, vec: str, length: int) -> DataFrame:
     """(pos, mean, stddev) per position: mean and sample (n − 1) deviation; 0 for one row."""
     aggs = []

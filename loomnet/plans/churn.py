@@ -150,9 +150,13 @@ def churn_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record's gender replaced by its class number fitted on the whole table."""
     recs = distinct_records(spark, data_dir)
     classes = E.class_index(recs, "gender")
-    return recs.select("row_number", F.col("gender").alias("value")).join(
-        F.broadcast(classes), "value", "left"
-    ).select("row_number", F.col("class_id").alias("gender_code"))
+    return recs.select("row_number", F.col("gender").alias("value")).join(classes, "value", "left").select(
+        "row_number", F.col("class_id").alias("gender_code"))
+
+
+def one_hot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records with one numeric column per country in the place of geography."""
+    return E.one_hot_columns(read_table(spark, data_dir, "churn_records"), "geography", GEOGRAPHY_CLASSES)
 
 
 def churn_one_hot(spark: SparkSession, data_dir: str, classes: list | None = None) -> DataFrame:
@@ -294,11 +298,11 @@ def resume_churn_training(
     return spark.read.parquet(f"{folder}/epoch={t}").select(F.lit(t).alias("epoch"), "layer", "name", "shape", "values")
 
 
-def parse_customer_lines(lines: DataFrame) -> DataFrame:
+def parse_customer_lines(lines: DataFrame, check_ids: bool = True, check_target: bool = True) -> DataFrame:
     """churn_lines → (file_name, line_no, reason, typed fields…) for every data line."""
     body = lines.filter(F.col("line_no") > 1).withColumn("_line", csv_text.strip_line_end(F.col("line")))
     body = body.filter(F.col("_line") != "")
-    rec = csv_text.customer_record(csv_text.csv_fields(F.col("_line")))
+    rec = csv_text.customer_record(csv_text.csv_fields(F.col("_line")), check_ids, check_target)
     return body.select("file_name", "line_no", "line", rec.alias("r")).select("file_name", "line_no", "line", "r.*")
 
 
@@ -314,6 +318,30 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.parquet(f"{out}/customers")
 
 
+def churn_score_new_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Churn probability of every usable line of customer exports.
+
+    Lines are prepared with the class lists and scaler statistics of the stored customer
+    records, so a line's result does not depend on the other lines. Ids and target may hold
+    anything. Lines that cannot be scored go to ``quarantine`` with a reason.
+    """
+    out = output_dir or work_dir(spark, "new_records")
+    fit_encoding(split_rows(spark, data_dir))[0].save(spark, f"{out}/encoding")
+    enc = ChurnEncoding.load(spark, f"{out}/encoding")
+    lines = read_table(spark, data_dir, "churn_lines").dropDuplicates(["file_name", "line_no"])
+    parsed = parse_customer_lines(lines, check_ids=False, check_target=False)
+    finite = F.forall(enc.raw_vector(), lambda x: F.abs(x) < F.lit(float("inf")))
+    reason = F.coalesce(
+        "reason", F.when(~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)), "gender is not Male or Female"),
+        F.when(~finite, "a number is too large"))
+    parsed = materialize(parsed.withColumn("reason", reason), "new_records")
+    parsed.filter("reason is not null").select("file_name", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    feats = parsed.filter("reason is null").select("file_name", "line_no", enc.scaled(enc.raw_vector()).alias("features"))
+    scored = score(feats, churn_network(), _saved_churn(spark, data_dir), "features", WIDTH, ["file_name", "line_no"])
+    p = F.col("probabilities")[0]
+    return scored.select("file_name", "line_no", p.alias("probability"), binarize(p).alias("predicted"))
+
+
 def parse_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed customer fields of each scoring request, with a validity flag."""
     reqs = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])

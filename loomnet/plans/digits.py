@@ -256,41 +256,44 @@ def _square_images(df: DataFrame) -> DataFrame:
     return well_formed(df).filter((F.col("height") == SIDE) & (F.col("width") == SIDE))
 
 
+def _by_size(batch: pa.RecordBatch):
+    """(height, width, rows) for each image size in a batch."""
+    height, width = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("height", "width"))
+    for h, w in np.unique(np.stack([height, width]), axis=1).T.tolist():
+        yield h, w, batch.filter(pa.array((height == h) & (width == w)))
+
+
 def _pool_fn(k: int, s: int, padding: bool, gradient: bool):
     pool = LY.MaxPool(k, s, padding)
 
     def run(batches):
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x = list_to_matrix(batch.column("pixels"), PIXELS).reshape(n, 1, SIDE, SIDE)
+        for h, w, rows in (part for batch in batches if batch.num_rows for part in _by_size(batch)):
+            n = rows.num_rows
+            _, oh, ow = pool.out_shape((1, h, w))
+            fits = oh > 0 and ow > 0  # an image smaller than a window has no windows
+            x = list_to_matrix(rows.column("pixels"), h * w).reshape(n, 1, h, w)
             if gradient:
-                _, oh, ow = pool.out_shape((1, SIDE, SIDE))
-                out = pool.route(x, np.ones((n, 1, oh, ow))).reshape(n, -1)
-                cols = [batch.column("shard"), batch.column("row_id"), matrix_to_list(out.astype(np.int32), pa.int32())]
-                names = ["shard", "row_id", "grad"]
+                out = pool.route(x, np.ones((n, 1, oh, ow))) if fits else np.zeros(x.shape)
+                extra, names = [], ["shard", "row_id", "grad"]
             else:
-                out, _ = pool.forward(x)
-                side = np.full(n, out.shape[2], dtype=np.int32)
-                cols = [batch.column("shard"), batch.column("row_id"), pa.array(side),
-                        matrix_to_list(out.reshape(n, -1).astype(np.int32), pa.int32())]
-                names = ["shard", "row_id", "side", "pooled"]
-            yield pa.RecordBatch.from_arrays(cols, names=names)
+                out = pool.forward(x)[0] if fits else np.zeros((n, 0))
+                extra, names = [pa.array(np.full(n, oh if fits else 0, np.int32))], ["shard", "row_id", "side", "pooled"]
+            cells = matrix_to_list(out.reshape(n, -1).astype(np.int32), pa.int32()) if out.size else pa.array([[]] * n, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([rows.column("shard"), rows.column("row_id"), *extra, cells], names=names)
 
     return run
 
 
 def maxpool_forward(spark: SparkSession, data_dir: str, k: int = 4, s: int = 2, padding: bool = False) -> DataFrame:
-    """Window maxima of every well-formed 28 × 28 image, once per image."""
-    imgs = _square_images(read_table(spark, data_dir, "digit_images")).select("shard", "row_id", "pixels")
+    """Window maxima of every well-formed image of any size, once per image."""
+    imgs = well_formed(read_table(spark, data_dir, "digit_images")).select("shard", "row_id", "height", "width", "pixels")
     pooled = imgs.mapInArrow(_pool_fn(k, s, padding, False), "shard string, row_id long, side int, pooled array<int>")
     return once_per_image(pooled)
 
 
 def maxpool_gradient(spark: SparkSession, data_dir: str, k: int = 4, s: int = 2, padding: bool = False) -> DataFrame:
     """An incoming gradient of one per pooled cell routed to each window's first maximum."""
-    imgs = _square_images(distinct_images(spark, data_dir)).select("shard", "row_id", "pixels")
+    imgs = well_formed(distinct_images(spark, data_dir)).select("shard", "row_id", "height", "width", "pixels")
     return imgs.mapInArrow(_pool_fn(k, s, padding, True), "shard string, row_id long, grad array<int>")
 
 
@@ -497,7 +500,10 @@ def prepare_digit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples(spark, data_dir).filter(F.col("split") == "train")
+    """Shard, row_id and label of the clean training samples; no pixels leave the scan."""
+    images = well_formed(read_table(spark, data_dir, "digit_images")).select("shard", "row_id").distinct()
+    labels = read_table(spark, data_dir, "digit_labels").dropDuplicates(["shard", "row_id"]).filter(F.col("label").between(0, 9))
+    return images.join(labels, ["shard", "row_id"]).filter(split_of("shard") == "train").select("shard", "row_id", "label")
 
 
 def assign_batches(spark: SparkSession, data_dir: str, size: int = 128) -> DataFrame:

@@ -216,6 +216,14 @@ def outer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("vec_id", V.outer_flat("embedding", "embedding").alias("outer"))
 
 
+def diagonal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The square matrix with each complete embedding on its main diagonal and 0 elsewhere."""
+    rows = _present(spark, data_dir).filter(F.forall("embedding", lambda x: x.isNotNull()))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    line = lambda x, i: F.concat(zeros(i), F.array(x), zeros(F.size("embedding") - i - 1))
+    return rows.select("vec_id", F.transform(V.as_double("embedding"), line).alias("matrix"))
+
+
 def normalize_rows(spark: SparkSession, data_dir: str, fn=None) -> DataFrame:
     """A user row function (by default v / ‖v‖, NaN for a zero vector) on each embedding."""
     def unit(v):
