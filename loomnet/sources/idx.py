@@ -130,20 +130,28 @@ def read_idx_labels(spark: SparkSession, path: str) -> DataFrame:
 def ingest_idx(spark: SparkSession, images_path: str, labels_path: str, output_dir: str) -> DataFrame:
     """Decode image and label files into the clean labelled sample table.
 
-    Unreadable files go to ``bad_files``. Each (shard, part) must hold as many images as
+    Files are decoded once. Unreadable files go to ``bad_files`` together with their partner,
+    as neither can be used alone. Each other (shard, part) must hold as many images as
     labels, since the two files pair up by position; the job fails otherwise. The rest
     follows the table ingestion: ragged images, labels outside 0..9 and unpaired rows are
     quarantined, and the samples are written and read back.
     """
     from loomnet.plans.digits import write_samples
 
-    imgs = read_idx_images(spark, images_path)
-    labs = read_idx_labels(spark, labels_path)
-    bad = imgs.filter(F.col("error").isNotNull()).select(F.lit("images").alias("kind"), "file", "error").unionByName(
-        labs.filter(F.col("error").isNotNull()).select(F.lit("labels").alias("kind"), "file", "error"))
-    bad.write.mode("overwrite").parquet(f"{output_dir}/bad_files")
-    images = imgs.filter(F.col("error").isNull()).drop("file", "error")
-    labels = labs.filter(F.col("error").isNull()).drop("file", "error")
+    pair = F.regexp_replace(F.substring_index("file", "/", -1), r"-(images-idx3|labels-idx1)-ubyte(\.gz)?$", "")
+    decoded = {}
+    for kind, items in (("images", read_idx_images(spark, images_path)), ("labels", read_idx_labels(spark, labels_path))):
+        items.withColumn("pair", pair).write.mode("overwrite").parquet(f"{output_dir}/decoded/{kind}")
+        decoded[kind] = spark.read.parquet(f"{output_dir}/decoded/{kind}")
+    files = [rows.select(F.lit(kind).alias("kind"), "file", "pair", "error") for kind, rows in decoded.items()]
+    files = files[0].unionByName(files[1])
+    files.filter("error is not null").write.mode("overwrite").parquet(f"{output_dir}/bad_files")
+    broken = spark.read.parquet(f"{output_dir}/bad_files").select("pair").distinct()
+    partners = files.filter("error is null").join(broken, "pair", "left_semi").distinct()
+    partners.withColumn("error", F.lit("its partner cannot be read")).select("kind", "file", "pair", "error").write.mode(
+        "append").parquet(f"{output_dir}/bad_files")
+    images, labels = (
+        rows.filter("error is null").join(broken, "pair", "left_anti").drop("file", "pair", "error") for rows in decoded.values())
     part = (F.col("row_id") / F.lit(PART_STRIDE)).cast("long").alias("part")
     counts = images.groupBy("shard", part).agg(F.count(F.lit(1)).alias("images")).join(
         labels.groupBy("shard", part).agg(F.count(F.lit(1)).alias("labels")), ["shard", "part"], "full_outer")

@@ -87,6 +87,18 @@ def test_ingest_keeps_clean_pairs_and_checks_counts(spark, files):
     assert samples[("t10k-00000", 0)]["split"] == "test"
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert {r["reason"] for r in quarantine} == {"label outside 0..9", "its label was rejected"}
+    mixed = os.path.join(root, "mixed")  # the good pairs and one pair with unreadable images
+    os.makedirs(mixed)
+    for folder in (imgs, labs):
+        for name in os.listdir(folder):
+            with open(os.path.join(folder, name), "rb") as src:
+                _write(mixed, name, src.read())
+    _write(mixed, "train-00009-images-idx3-ubyte.gz", _image_file(np.zeros((1, 2, 2)), magic=7))
+    _write(mixed, "train-00009-labels-idx1-ubyte.gz", _label_file(np.array([1])))
+    again = idx.ingest_idx(spark, f"{mixed}/*images*", f"{mixed}/*labels*", f"{out}/mixed")
+    assert {(r["shard"], r["row_id"]) for r in again.collect()} == set(samples)
+    bad = {r["kind"]: r["error"] for r in spark.read.parquet(f"{out}/mixed/bad_files").collect()}
+    assert bad == {"images": "magic number 7, expected 2051", "labels": "its partner cannot be read"}
     extra = os.path.join(root, "labels_extra")
     os.makedirs(extra)
     for name in os.listdir(labs):
