@@ -15,10 +15,22 @@ def test_vector_groups(spark):
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     found = np.array([got[i]["n_links"] for i in range(len(vectors))])
-    assert (found <= links).all() and found.sum() >= 0.9 * links.sum() > 0
+    assert (found == links).all() and links.sum() > 0
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+def test_no_link_of_a_large_group_is_missed(spark):
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=64) + 0.32 * rng.normal(size=(1000, 64))
+    vectors = np.vstack([near, rng.normal(size=(2000, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in vector_neighbours.near_vectors(table).collect()}
+    assert sum(got.values()) == links.sum() > 100_000
+    assert got == dict(enumerate(links))
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://A.example.com/en/x?q", "https://www.example.com/en/", "http://x.net/fr/1#a", "http://x.net/de/", "http://example.com", "no address", None, "://com/"]
     want = [("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/fr/", "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), ("com/", "allow")]
