@@ -10,7 +10,8 @@ File names give the shard and the part: ``<shard>[-part<k>]-images-idx3-ubyte[.g
 ``<shard>[-part<k>]-labels-idx1-ubyte[.gz]``. An item's ``row_id`` is k·2³² plus its
 position in the file, so images and labels pair up by (shard, row_id) and ids stay in
 file order. Files with a bad header, a body of the wrong length or broken compression
-give one row with an ``error`` and no item; ``ingest_idx`` sets them aside.
+give one row with an ``error`` and no item; ``ingest_files`` sets them aside. The files can
+also come as a table of names and contents (``ingest_idx_table``).
 """
 
 from __future__ import annotations
@@ -26,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomnet.operators.arrowcols import chunks, matrix_to_list
+from loomnet.session import spread, work_dir
+from loomnet.sources.tables import read_table
 
 # Magic numbers of the two IDX file kinds: unsigned-byte images of rank 3, labels of rank 1.
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
 
 NAME = re.compile(r"^(?P<shard>.+?)(?:-part(?P<part>\d+))?-(?:images-idx3|labels-idx1)-ubyte(?:\.gz)?$")
+PAIR = r"regexp_replace(substring_index(file, '/', -1), '-(images-idx3|labels-idx1)-ubyte([.]gz)?$', '')"
 PART_STRIDE = 1 << 32
 ROWS_PER_BATCH = 4096
 
@@ -128,34 +132,54 @@ def read_idx_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_idx(spark: SparkSession, images_path: str, labels_path: str, output_dir: str) -> DataFrame:
-    """Decode image and label files into the clean labelled sample table.
+    """Decode image and label files into the clean labelled sample table; see ``ingest_files``."""
+    read = spark.read.format("binaryFile")
+    images, labels = (
+        read.load(path).select(F.lit(kind).alias("kind"), "path", "content") for kind, path in (("images", images_path), ("labels", labels_path)))
+    return ingest_files(spark, images.unionByName(labels), output_dir)
+
+
+def ingest_idx_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the files in the table ``idx_files`` (file_name, content), whose names tell images
+    from labels, into the clean labelled sample table; see ``ingest_files``."""
+    name = F.col("file_name")
+    kind = F.when(name.contains("-images-idx3-ubyte"), "images").when(name.contains("-labels-idx1-ubyte"), "labels").otherwise("unknown")
+    files = read_table(spark, data_dir, "idx_files").select(kind.alias("kind"), name.alias("path"), "content")
+    return ingest_files(spark, files, output_dir or work_dir(spark, "digit_idx"))
 
-    Files are decoded once. Unreadable files go to ``bad_files`` together with their partner,
-    as neither can be used alone. Each other (shard, part) must hold as many images as
-    labels, since the two files pair up by position; the job fails otherwise. The rest
-    follows the table ingestion: ragged images, labels outside 0..9 and unpaired rows are
-    quarantined, and the samples are written and read back.
+
+def ingest_files(spark: SparkSession, files: DataFrame, output_dir: str) -> DataFrame:
+    """Decode files (kind, path, content) into the clean labelled sample table.
+
+    Files are decoded once. An image file and a label file pair up by name, and their items by
+    position, so neither can be used alone: unreadable files go to ``bad_files`` together with
+    their partner, and so do files without a partner and pairs that hold different numbers of
+    images and labels, each with a reason. The rest follows the table ingestion: ragged images,
+    labels outside 0..9 and unpaired rows are quarantined, and the samples are written and read
+    back.
     """
     from loomnet.plans.digits import write_samples
 
-    pair = F.regexp_replace(F.substring_index("file", "/", -1), r"-(images-idx3|labels-idx1)-ubyte(\.gz)?$", "")
     decoded = {}
-    for kind, items in (("images", read_idx_images(spark, images_path)), ("labels", read_idx_labels(spark, labels_path))):
-        items.withColumn("pair", pair).write.mode("overwrite").parquet(f"{output_dir}/decoded/{kind}")
+    for kind in ("images", "labels"):
+        raw = spread(files.filter(F.col("kind") == kind).select("path", "content"))
+        items = raw.mapInArrow(_decoder(kind == "images"), IMAGE_SCHEMA if kind == "images" else LABEL_SCHEMA)
+        items.withColumn("pair", F.expr(PAIR)).write.mode("overwrite").parquet(f"{output_dir}/decoded/{kind}")
         decoded[kind] = spark.read.parquet(f"{output_dir}/decoded/{kind}")
-    files = [rows.select(F.lit(kind).alias("kind"), "file", "pair", "error") for kind, rows in decoded.items()]
-    files = files[0].unionByName(files[1])
-    files.filter("error is not null").write.mode("overwrite").parquet(f"{output_dir}/bad_files")
-    broken = spark.read.parquet(f"{output_dir}/bad_files").select("pair").distinct()
-    partners = files.filter("error is null").join(broken, "pair", "left_semi").distinct()
-    partners.withColumn("error", F.lit("its partner cannot be read")).select("kind", "file", "pair", "error").write.mode(
-        "append").parquet(f"{output_dir}/bad_files")
-    images, labels = (
-        rows.filter("error is null").join(broken, "pair", "left_anti").drop("file", "pair", "error") for rows in decoded.values())
-    part = (F.col("row_id") / F.lit(PART_STRIDE)).cast("long").alias("part")
-    counts = images.groupBy("shard", part).agg(F.count(F.lit(1)).alias("images")).join(
-        labels.groupBy("shard", part).agg(F.count(F.lit(1)).alias("labels")), ["shard", "part"], "full_outer")
-    unequal = counts.filter(~F.coalesce(F.col("images") == F.col("labels"), F.lit(False))).count()
-    if unequal:
-        raise ValueError(f"{unequal} image and label files differ in their item counts")
+    found = decoded["images"].select("file", "row_id", "error").unionByName(decoded["labels"].select("file", "row_id", "error")).groupBy("file").agg(
+        F.count("row_id").alias("items"), F.max("error").alias("error"))
+    listed = files.select("kind", F.col("path").alias("file")).withColumn("pair", F.expr(PAIR)).join(found, "file", "left").withColumn(
+        "error", F.when(F.col("kind") == "unknown", "its name tells neither images nor labels").otherwise(F.col("error")))
+
+    def items_of(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.coalesce("items", F.lit(0))))  # null without such a file
+
+    pairs = listed.groupBy("pair").agg(items_of("images").alias("images"), items_of("labels").alias("labels"), F.count("error").alias("broken"))
+    reason = F.when(F.col("images").isNull() | F.col("labels").isNull(), "its partner is missing").when(
+        F.col("broken") > 0, "its partner cannot be read").when(
+        F.col("images") != F.col("labels"), F.format_string("the pair holds %d images and %d labels", "images", "labels"))
+    listed.join(pairs, "pair").select("kind", "file", "pair", F.coalesce("error", reason).alias("error")).filter(
+        "error is not null").write.mode("overwrite").parquet(f"{output_dir}/bad_files")
+    bad = spark.read.parquet(f"{output_dir}/bad_files").select("pair").distinct()
+    images, labels = (rows.join(bad, "pair", "left_anti").drop("file", "pair", "error") for rows in decoded.values())
     return write_samples(spark, images, labels, output_dir)

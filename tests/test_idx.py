@@ -105,5 +105,11 @@ def test_ingest_keeps_clean_pairs_and_checks_counts(spark, files):
         with open(os.path.join(labs, name), "rb") as src:
             _write(extra, name, src.read())
     _write(extra, "t10k-00000-part00000-labels-idx1-ubyte.gz", _label_file(np.array([1, 2])))
-    with pytest.raises(ValueError, match="differ in their item counts"):
-        idx.ingest_idx(spark, imgs, extra, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    os.makedirs(alone := os.path.join(root, "alone"))  # labels without images
+    _write(alone, "train-00008-labels-idx1-ubyte.gz", _label_file(np.array([1])))
+    rest = idx.ingest_idx(spark, imgs, f"{root}/{{labels_extra,alone}}/*", f"{out}/extra")
+    assert {(r["shard"], r["row_id"]) for r in rest.collect()} == {k for k in samples if k[0] != "t10k-00000"}
+    bad = {(r["kind"], r["pair"]): r["error"] for r in spark.read.parquet(f"{out}/extra/bad_files").collect()}
+    unequal = "the pair holds 3 images and 2 labels"
+    assert bad == {("images", "t10k-00000-part00000"): unequal, ("labels", "t10k-00000-part00000"): unequal,
+                   ("labels", "train-00008"): "its partner is missing"}
