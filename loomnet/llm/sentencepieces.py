@@ -4,9 +4,10 @@ The encoder starts from single characters and keeps an agenda of adjacent symbol
 concatenation is a piece. The pair with the best score is merged first, the leftmost one of
 equal scores, until no pair is left; characters outside the vocabulary become byte pieces.
 No piece holds a space marker after another character, so a text falls into units (spaces
-and the characters up to the next space) that merge independently. Every Arrow batch encodes
-its distinct units once, all agendas side by side in NumPy, and re-encodes one text in
-``check_every`` with the sentencepiece library; a difference fails the job.
+and the characters up to the next space) that merge independently. A space marker that stands
+in the text itself counts as a space, as in the library. Every slice of texts encodes its
+distinct units once, all agendas side by side in NumPy, and compares each new one with the
+sentencepiece library, besides one whole text in ``check_every``; a difference fails the job.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from loomnet.llm.schemas import with_fields
 from loomnet.sources.tables import read_table
 
 MARK = "▁"
+MARK_BYTES = MARK.encode()
 LONG_UNIT = 64
+UNITS_PER_CHECK = 256
+MOST_PASSED = 4 << 20
 _NONE = np.int64(1) << 62
 
 
@@ -36,6 +40,7 @@ class Vocabulary:
 
     def __init__(self, path: str):
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.passed = np.zeros(0, np.uint64)
         lib, size = self.library, self.library.get_piece_size()
         text = [lib.id_to_piece(i) for i in range(size)]
         self.bytes = np.full(256, lib.unk_id(), np.int32)
@@ -150,6 +155,25 @@ class Vocabulary:
             out[np.repeat(outside, count)] = np.concatenate(pieces)
         return out, np.bincount(unit, weights=count, minlength=len(sizes)).astype(np.int64)
 
+    def check_units(self, keys: np.ndarray, data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
+        """Raise if the library encodes any unit differently; units that passed before, known by
+        their fingerprints ``keys``, are not read again.
+
+        The library reads many units as the lines of one text, since no piece holds a line feed.
+        """
+        at = np.searchsorted(self.passed, keys)
+        new = np.flatnonzero(np.append(self.passed, 0)[at] != keys) if len(self.passed) else np.arange(len(keys))
+        starts, firsts = np.cumsum(sizes) - sizes, np.cumsum(count) - count
+        before = len(self.library.encode("\n")) - 1  # the space that the library puts first
+        for k in range(0, len(new), UNITS_PER_CHECK):
+            some = new[k : k + UNITS_PER_CHECK]
+            text = np.insert(textscan.gather(data, starts[some], sizes[some]), np.cumsum(sizes[some]) - sizes[some], 10)
+            mine = np.insert(textscan.gather(ids, firsts[some], count[some]), np.cumsum(count[some]) - count[some], self.bytes[10])
+            if self.library.encode(text.tobytes().decode())[before:] != mine.tolist():
+                raise ValueError("a part of a text is not encoded as the library does")
+        known = self.passed if len(self.passed) < MOST_PASSED else self.passed[:0]
+        self.passed = np.union1d(known, keys[new])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, one after the other, and the offsets of the texts."""
         texts = np.flatnonzero(np.diff(offsets))  # an empty text has no ids
@@ -157,18 +181,21 @@ class Vocabulary:
         data = np.insert(data, begin, 32)  # every text is read with a space before it
         begin = begin + np.arange(len(begin))
         space, line = data == 32, data == 10
+        marks = np.flatnonzero((data[:-2] == MARK_BYTES[0]) & (data[1:-1] == MARK_BYTES[1]) & (data[2:] == MARK_BYTES[2]))
+        space[marks] = space[marks + 1] = space[marks + 2] = True
         cuts = line.copy()
         cuts[1:] |= line[:-1] | (space[1:] & ~space[:-1])
         cuts[begin] = True
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(data))
-        _, first, which = np.unique(
+        keys, first, which = np.unique(
             textscan.span_hashes(textscan.running_sums(textscan.byte_weights(7)[data]), starts, ends), return_index=True, return_inverse=True)
         distinct = textscan.gather(data, starts[first], ends[first] - starts[first])
         chars = np.frombuffer(distinct.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
         heads = np.append(0, np.cumsum((distinct & 0xC0) != 0x80))  # characters before each byte
         sizes = np.diff(heads[np.append(0, np.cumsum(ends[first] - starts[first]))])
         ids, count = self.encode_units(chars, sizes)
+        self.check_units(keys, distinct, ends[first] - starts[first], ids, count)
         out = textscan.gather(ids.astype(np.int32), (np.cumsum(count) - count)[which], count[which])
         before = np.append(0, np.cumsum(count[which]))
         sizes = np.zeros(len(offsets) - 1, np.int64)
@@ -192,8 +219,9 @@ def encode_documents(docs: DataFrame, model_path: str, check_every: int = 16) ->
     """Add ``piece_ids`` (array of ids, no begin or end id) and ``decoded`` (text of those ids).
 
     Works in one pass over the partitions. Nulls and empty texts give no ids and an empty
-    text. The model file must be readable under ``model_path`` on every executor. Of every
-    ``check_every`` texts one is compared with the library; a difference raises.
+    text. The model file must be readable under ``model_path`` on every executor. Every distinct
+    unit of the texts, and of every ``check_every`` texts one as a whole, is compared with the
+    library; a difference raises.
     """
     if clash := {"piece_ids", "decoded"} & set(docs.columns):
         docs = docs.drop(*clash)

@@ -92,6 +92,24 @@ def test_pieces_equal_the_library(docs):
         assert r["decoded"] == library.decode(r["piece_ids"])
 
 
+def test_space_marks_in_a_text_count_as_spaces(spark):
+    path = sentencepieces.default_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = np.random.default_rng(1)
+    texts = ["plain", "a▁  b", "▁", *("".join(rng.choice(["a", "the", "▁", " ", "\n", "é", "▂"], 12)) for _ in range(200))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: (r["piece_ids"], r["decoded"]) for r in sentencepieces.encode_documents(docs, path, check_every=1000).collect()}
+    assert got == {i: (ids, library.decode(ids)) for i, ids in enumerate(map(library.encode, texts))}
+
+
+def test_every_unit_is_compared_with_the_library():
+    own = sentencepieces.Vocabulary(sentencepieces.default_model())
+    text = np.frombuffer(b"some words", np.uint8)
+    own.char_ids[ord("w")] = own.char_ids[ord("v")]
+    with pytest.raises(ValueError, match="as the library does"):
+        own.encode(text, np.array([0, len(text)]))
+
+
 def test_reordered_item_is_found(spark):
     words = [f"t{i}" for i in range(40)]
     item = " ".join(words)
