@@ -9,7 +9,6 @@ two passes with different seeds only agree on a false match when both collide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +19,20 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
-@lru_cache(8)
-def _byte_weights(seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-@lru_cache(8)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base², … modulo 2⁶⁴; tables are kept in sizes that double."""
-    return _powers(base, 1 << max(20, (n - 1).bit_length()))[:n]
+    """1, base, base², … modulo 2⁶⁴."""
+    out = np.ones(n, np.uint64)
+    done = 1
+    while done < n:  # the known powers give as many again
+        more = out[done : 2 * done]
+        np.multiply(out[: len(more)], np.uint64(pow(base, done, 1 << 64)), out=more)
+        done *= 2
+    return out
 
 
 def byte_weights(seed: int) -> np.ndarray:
     """A random odd number for every byte value."""
-    return _byte_weights(seed).copy()
+    return np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -78,10 +71,14 @@ def is_space(data: np.ndarray) -> np.ndarray:
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and the first word's number of every text (with the
     total at the end)."""
-    inside = ~is_space(data)
+    return spans(~is_space(data), offsets)
+
+
+def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_spans``, for the longest runs of marked bytes within each text."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
+    edges = offsets[:-1][offsets[:-1] < len(inside)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     closes = inside.copy()
