@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomnet.llm.schemas import with_fields
+from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
 # Fixed formats: (kind, pattern, group that must have the least length, least length).
@@ -52,7 +53,14 @@ def common_words(docs: DataFrame, most: int = 20_000) -> list[str]:
     text = F.lower("text")
     text = F.when(text.rlike(CONTEXT), F.regexp_replace(text, CONTEXT, " ")).otherwise(text)
     words = docs.select(F.explode(F.split(text, "[^a-z]+")).alias("word")).filter(F.length("word").between(3, LONGEST_WORD))
-    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+    counted = materialize(words.groupBy("word").count().withColumn("size", F.floor(8 * F.log2("count")).cast("int")), "words")
+    # how many words have about the same count tells which ones to sort: the driver gets few others
+    least = left = 0
+    for size, n in sorted(counted.groupBy("size").agg(F.count("*")).collect(), reverse=True):
+        least, left = size, left + n
+        if left >= most:
+            break
+    return [r["word"] for r in counted.filter(F.col("size") >= least).orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
 def is_date(text: str) -> bool:
