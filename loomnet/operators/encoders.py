@@ -49,15 +49,6 @@ def fit_classes(df: DataFrame, col: str) -> list:
     return class_values(df, col)
 
 
-def label_encode(value: Column, classes: list) -> Column:
-    """Class number of a value; an unseen value passes through unchanged (as its own type).
-
-    For string columns that means the code is returned as text for seen values too; use
-    ``label_code`` when an integer code is wanted.
-    """
-    code = label_code(value, classes)
-    return F.coalesce(code.cast("string"), value.cast("string"))
-
 
 def label_code(value: Column, classes: list) -> Column:
     """Integer class number of a value, NULL when unseen."""

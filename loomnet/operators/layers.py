@@ -14,8 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from loomnet.functions.activations import resolve
-
-LN_FLOOR = 1e-15
+from loomnet.functions.objectives import Accuracy, resolve_loss
 
 
 class Layer:
@@ -146,8 +145,11 @@ class MaxPool(Layer):
         best, arg, _, _, _ = self._best(x)
         return best, (x, arg)
 
-    def route(self, x, dz, arg=None):
-        """Send each window's incoming gradient to its first maximum (row-major); sums overlaps."""
+    def route(self, x, dz, arg=None, last_wins=False):
+        """Send each window's incoming gradient to its first maximum (row-major).
+
+        Windows that share a maximum add up; with ``last_wins`` the last of them in row-major order
+        replaces the others."""
         n, c, h, w = x.shape
         if arg is None:
             _, arg, _, _, _ = self._best(x)
@@ -158,7 +160,12 @@ class MaxPool(Layer):
         planes = (np.arange(n)[:, None, None, None] * c + np.arange(c)[None, :, None, None]) * (hp * wp)
         target = (planes + rows * wp + cols).ravel()
         weights = np.broadcast_to(dz, arg.shape).astype(np.float64).ravel()
-        dx = np.bincount(target, weights=weights, minlength=n * c * hp * wp).reshape(n, c, hp, wp)
+        if last_wins:
+            dx = np.zeros(n * c * hp * wp)
+            dx[target] = weights  # of repeated places, the last assignment stays
+        else:
+            dx = np.bincount(target, weights=weights, minlength=n * c * hp * wp)
+        dx = dx.reshape(n, c, hp, wp)
         return dx[:, :, :h, :w]
 
     def backward(self, cache, dz, p=None, need_dx=True):
@@ -177,15 +184,15 @@ class Flatten(Layer):
 
 
 class Network:
-    """An ordered stack of layers, a loss and the input shape of one sample.
+    """An ordered stack of layers, a loss (a name or a ``Loss``) and the input shape of one sample.
 
     Layer positions count every layer, so parameter-free layers (pool, flatten) take a
     position too, as in the saved checkpoints.
     """
 
-    def __init__(self, layers, loss: str = "mse", input_shape=(1,)):
+    def __init__(self, layers, loss="mse", input_shape=(1,)):
         self.layers = list(layers)
-        self.loss = loss
+        self.loss = resolve_loss(loss)
         self.input_shape = tuple(input_shape)
 
     def param_shapes(self) -> dict:
@@ -209,18 +216,7 @@ class Network:
         return (a, caches, outs) if keep else a
 
     def output_delta(self, p, y, z):
-        last = self.layers[-1]
-        act = getattr(last, "act", None)
-        natural = {("ce", "softmax"), ("bce", "sigmoid"), ("mse", "linear")}
-        if act is not None and (self.loss, act.name) in natural:
-            return p - y
-        if self.loss == "mse":
-            da = p - y
-        elif self.loss == "ce":
-            da = -y / np.maximum(p, LN_FLOOR)
-        else:
-            da = (p - y) / np.maximum(p * (1 - p), LN_FLOOR)
-        return da * act.derivative(z, p) if act is not None else da
+        return self.loss.before_activation(p, y, z, getattr(self.layers[-1], "act", None))
 
     def gradients(self, x, y, params):
         """Summed (not averaged) parameter gradients of a chunk, its output and batch loss sum."""
@@ -241,14 +237,8 @@ class Network:
 
     def loss_sum(self, p, y):
         """Σ over cells of the loss terms; divide by rows·outputs for the reported loss."""
-        if self.loss == "ce":
-            return float(-(y * np.log(np.maximum(p, LN_FLOOR))).sum())
-        if self.loss == "bce":
-            return float(-(y * np.log(np.maximum(p, LN_FLOOR)) + (1 - y) * np.log(np.maximum(1 - p, LN_FLOOR))).sum())
-        return float(((y - p) ** 2).sum())
+        return float(self.loss.terms(p, y).sum())
 
     def matches(self, p, y) -> int:
         """Rows counted right: argmax agreement for several outputs, binarized equality for one."""
-        if p.shape[1] > 1:
-            return int((p.argmax(axis=1) == y.argmax(axis=1)).sum())
-        return int((((p > 0.5) & ~np.isnan(p)).astype(np.float64) == y).all(axis=1).sum())
+        return int(Accuracy().counts(p, y)[0])

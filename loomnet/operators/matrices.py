@@ -1,17 +1,24 @@
-"""Matrix operators over row tables (key, values array) and cell tables (i, j, v)."""
+"""Matrix operators over row tables (key, values array), cell tables (i, j, v) and block tables (r, c, block)."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomnet.functions import vectors as V
+from loomnet.operators.arrowcols import list_to_matrix, matrix_to_list
 from loomnet.operators.positions import dense_positions
 from loomnet.session import collect_bounded
 
+BLOCK = 256
+HELD_BLOCKS = 64
+BLOCKS = "r long, c long, block binary"
+
 
 def mean_vector(df: DataFrame, col: str, length: int, out: str = "m") -> DataFrame:
     """One row: the position-wise mean of a fixed-length array column, in double.
@@ -105,42 +112,84 @@ def clip_global_norm(df: DataFrame, col: str, limit: float, out: str = "clipped"
     return joined.withColumn(out, F.transform(F.col(col), lambda x: x.cast("double") * factor)).drop("_norm")
 
 
-def clip_kernel_norms(values: np.ndarray, limit: float) -> np.ndarray:
-    """Rescale each (filter, channel) kernel of an F × C × kh × kw bank to norm ≤ limit."""
-    norms = np.sqrt((values ** 2).sum(axis=(2, 3), keepdims=True))
-    factor = np.where(norms > limit, limit / np.where(norms == 0, 1.0, norms), 1.0)
-    return values * factor
+def _square(rows: np.ndarray) -> bytes:
+    """A block padded with zeros to ``BLOCK`` columns, row-major."""
+    out = np.zeros((len(rows), BLOCK))
+    out[:, : rows.shape[1]] = rows
+    return out.tobytes()
 
 
-def matmul_cells(a: DataFrame, b: DataFrame, salts: int | None = None) -> DataFrame:
-    """C = A·B for two cell tables that may both be large: a(i, k, v), b(k, j, v) → (i, j, v).
+def cell_blocks(cells: DataFrame) -> DataFrame:
+    """Cells (first column, second column, v) → blocks (r, c, block) of BLOCK × BLOCK values.
 
-    Cells meet by a join on the inner index k and their products are summed per (i, j),
-    with a partial sum inside each task before the final shuffle. A narrow inner
-    dimension (few distinct k) would put all of A's cells for one k on one task, so A's
-    cells are spread over ``salts`` buckets by a hash of i and B's cells are repeated
-    once per bucket. By default there are enough buckets for every shuffle partition to
-    get work. Cells absent from a table count as zero; C holds only cells that some
-    product reaches.
+    Absent cells are zero. Repeated cells add up.
     """
-    spark = a.sparkSession
-    if salts is None:
-        inner = b.select("k").distinct().count()
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salts = max(1, -(-parts // max(1, inner)))
-    left = a.select(
-        F.col("i").cast("long").alias("i"), F.col("k").cast("long").alias("k"), F.col("v").cast("double").alias("_av"),
-        F.pmod(F.xxhash64(F.col("i")), F.lit(salts)).cast("int").alias("_salt"),
-    )
-    right = b.select(
-        F.col("k").cast("long").alias("k"), F.col("j").cast("long").alias("j"), F.col("v").cast("double").alias("_bv"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-    )
-    joined = left.join(right, ["k", "_salt"], "inner")
-    return joined.groupBy("i", "j").agg(F.sum(F.col("_av") * F.col("_bv")).alias("v"))
+    i, j, v = (F.col(c) for c in cells.columns)
 
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        block = np.zeros((BLOCK, BLOCK))
+        np.add.at(block, (table["i"].to_numpy(), table["j"].to_numpy()), table["v"].to_numpy())
+        return pa.table({"r": [key[0].as_py()], "c": [key[1].as_py()], "block": [block.tobytes()]})
 
-def row_cells(df: DataFrame, key: str, col: str, length: int) -> DataFrame:
-    """A row table as cells (i, k, v): i the dense rank of ``key``, k the array position."""
-    cells = to_cells(df, key, col, length)
-    return cells.select(F.col("r").alias("i"), F.col("c").alias("k"), "v")
+    placed = cells.select((i / BLOCK).cast("long").alias("r"), (j / BLOCK).cast("long").alias("c"), (i % BLOCK).cast("int").alias("i"),
+                          (j % BLOCK).cast("int").alias("j"), v.cast("double").alias("v"))
+    return placed.groupBy("r", "c").applyInArrow(pack, BLOCKS)
+
+
+def row_blocks(df: DataFrame, key: str, col: str, length: int) -> DataFrame:
+    """The matrix whose rows are ``col``, ranked by ``key``, → blocks (r, c, block). Whole rows are moved, not cells."""
+    ranked = dense_positions(df.select(key, col), key, pos_col="_r")
+
+    def pack(block: tuple, table: pa.Table) -> pa.Table:
+        rows = np.zeros((BLOCK, length))
+        rows[table["_r"].to_numpy() % BLOCK] = list_to_matrix(table["_v"], length)
+        parts = [(block[0].as_py(), c, _square(rows[:, c * BLOCK : (c + 1) * BLOCK])) for c in range(-(-length // BLOCK))]
+        return pa.table({name: [p[k] for p in parts] for k, name in enumerate(("r", "c", "block"))})
+
+    return ranked.select(F.floor(F.col("_r") / BLOCK).alias("_b"), "_r", F.col(col).alias("_v")).groupBy("_b").applyInArrow(pack, BLOCKS)
+
+
+def transpose_blocks(blocks: DataFrame) -> DataFrame:
+    """Blocks of the transposed matrix."""
+
+    def flip(batches):
+        for batch in batches:
+            turned = [np.frombuffer(b.as_buffer()).reshape(BLOCK, BLOCK).T.tobytes() for b in batch["block"]]
+            yield pa.RecordBatch.from_arrays([batch["c"], batch["r"], pa.array(turned, pa.binary())], names=["r", "c", "block"])
+
+    return blocks.mapInArrow(flip, BLOCKS)
+
+
+def matmul_blocks(a: DataFrame, b: DataFrame, shape: tuple[int, int] | None = None, salts: int = 1) -> DataFrame:
+    """A·B for two large matrices in blocks → cells (i, j, v).
+
+    Blocks meet by a join on the inner block number. Each task adds its products up per result block, a
+    row at a time goes into the final sum, and only that result is taken apart into cells: all of
+    ``shape`` if given, else those that aren't zero. If the inner size has few blocks, ``salts`` copies of
+    B let as many tasks share one of them.
+    """
+    salt = F.pmod(F.xxhash64("r"), F.lit(salts)).alias("salt")
+    left = a.select(F.col("r").alias("i"), F.col("c").alias("k"), F.col("block").alias("a"), salt)
+    right = b.select(F.col("r").alias("k"), F.col("c").alias("j"), F.col("block").alias("b"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+
+    def rows_of(sums):
+        keys = [(i * BLOCK + r, j) for i, j in sums for r in range(BLOCK)]
+        values = np.concatenate(list(sums.values()))
+        return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()), matrix_to_list(values)], names=["i", "j", "v"])
+
+    def multiply(batches):
+        sums: dict = {}
+        for batch in batches:
+            for i, j, x, y in zip(batch["i"].to_pylist(), batch["j"].to_pylist(), batch["a"], batch["b"], strict=True):
+                product = np.frombuffer(x.as_buffer()).reshape(BLOCK, BLOCK) @ np.frombuffer(y.as_buffer()).reshape(BLOCK, BLOCK)
+                sums[i, j] = sums[i, j] + product if (i, j) in sums else product
+                if len(sums) == HELD_BLOCKS:
+                    yield rows_of(sums)
+                    sums = {}
+        if sums:
+            yield rows_of(sums)
+
+    products = left.join(right, ["k", "salt"]).select("i", "j", "a", "b").mapInArrow(multiply, "i long, j long, v array<double>")
+    summed = products.groupBy("i", "j").agg(Summarizer.sum(array_to_vector("v")).alias("v"))
+    cells = summed.select("i", F.col("j").alias("at"), F.posexplode(vector_to_array("v"))).select("i", (F.col("at") * BLOCK + F.col("pos")).alias("j"), F.col("col").alias("v"))
+    return cells.filter(F.col("v") != 0 if shape is None else (F.col("i") < shape[0]) & (F.col("j") < shape[1]))

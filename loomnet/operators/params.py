@@ -67,13 +67,6 @@ def _unit_uniform(seed: int, layer, index, salt: int):
     return (F.pmod(bits, F.lit(1 << 53)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-def fan_in(shape: list[int]) -> int:
-    """Inputs of a dense w (inputs × units), or channels·kh·kw of a filter bank."""
-    if len(shape) == 4:
-        return int(shape[1] * shape[2] * shape[3])
-    return int(shape[0])
-
-
 def init_params(shapes: DataFrame, seed: int, method: str = "uniform") -> DataFrame:
     """Seeded starting parameters for the (layer, name, shape) rows of ``shapes``.
 

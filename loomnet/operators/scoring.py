@@ -1,8 +1,7 @@
-"""Forward and backward passes of a network over a DataFrame, as Arrow batch functions.
+"""Forward pass of a network over a DataFrame, as an Arrow batch function.
 
 Parameters are bounded by the model, so they travel once per executor as a broadcast
 variable; samples never leave their partition. Scoring is a narrow map with no shuffle.
-Gradients are summed per task and added up by one small aggregation of parameter cells.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomnet.operators.arrowcols import chunks, list_to_matrix, matrix_to_list
@@ -65,50 +63,3 @@ def _arrow_type(dt):
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(dt)
-
-
-def gradient_cells(df: DataFrame, fn, extra_cols: list[str] = ()) -> DataFrame:
-    """Run ``fn(batch) -> dict[(layer, name)] -> summed array`` per batch, add per task, and
-    emit one (layer, name, v, n) row per tensor and task; ``sum_tensors`` adds them up.
-
-    ``fn`` also returns a row count under the key (-1, "_n"); each row carries its task's
-    count as ``n``, so one grouped sum gives both a tensor's total and the rows behind it.
-    """
-    schema = "layer int, name string, v array<double>, n double"
-
-    def run(batches):
-        acc: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            for key, arr in fn(batch).items():
-                acc[key] = acc[key] + arr if key in acc else np.asarray(arr, dtype=np.float64)
-        if acc:
-            keys = list(acc)
-            n = float(np.ravel(acc[(-1, "_n")])[0]) if (-1, "_n") in acc else 0.0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys]),
-                 pa.array([np.ravel(acc[k]).astype(np.float64) for k in keys], pa.list_(pa.float64())),
-                 pa.array([n] * len(keys), pa.float64())],
-                names=["layer", "name", "v", "n"],
-            )
-
-    return spread(df).mapInArrow(run, schema)
-
-
-def mean_gradients(cells: DataFrame, shapes: dict) -> DataFrame:
-    """Sum the per-task tensors, divide by the row count, and attach each shape.
-
-    Tensor sums and row counts come from the same grouped aggregation, with a partial sum
-    per task before the shuffle; shapes come from the model as a small table.
-    """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    vec = cells.filter(F.col("name") != "_n").select("layer", "name", array_to_vector("v").alias("_vec"), "n")
-    sums = vec.groupBy("layer", "name").agg(Summarizer.sum(F.col("_vec")).alias("_sum"), F.sum("n").alias("_n"))
-    shape_rows = [(int(layer), name, [int(s) for s in shape]) for (layer, name), shape in shapes.items()]
-    shape_df = cells.sparkSession.createDataFrame(shape_rows, "layer int, name string, shape array<int>")
-    return sums.join(F.broadcast(shape_df), ["layer", "name"]).select(
-        "layer", "name", "shape", F.transform(vector_to_array("_sum"), lambda x: x / F.col("_n")).alias("values")
-    )

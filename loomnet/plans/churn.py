@@ -20,7 +20,8 @@ from loomnet.operators import encoders as E
 from loomnet.operators import layers as LY
 from loomnet.operators import positions
 from loomnet.operators.params import latest_params, load_params, params_frame
-from loomnet.operators.scoring import gradient_cells, score
+from loomnet.operators.gradients import gradient_rows, sum_tensors
+from loomnet.operators.scoring import score
 from loomnet.operators.arrowcols import chunks, list_to_matrix
 from loomnet.session import materialize, work_dir
 from loomnet.sources import csv_text
@@ -175,13 +176,14 @@ def churn_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select(*feats.columns, *target.columns)
 
 
-def _saved_churn(spark: SparkSession, data_dir: str) -> dict:
+def saved_params(spark: SparkSession, data_dir: str) -> dict:
+    """Weights and biases of the saved churn network."""
     return load_params(read_table(spark, data_dir, "model_params"), "churn_dense")
 
 
 def _scored(spark: SparkSession, data_dir: str, activations: bool = False) -> DataFrame:
     _, feats = prepared(spark, data_dir)
-    return score(feats, churn_network(), _saved_churn(spark, data_dir), "features", WIDTH,
+    return score(feats, churn_network(), saved_params(spark, data_dir), "features", WIDTH,
                  ["row_number", "split", "label"], out="act" if activations else "probabilities", activations=activations)
 
 
@@ -277,10 +279,7 @@ def resume_churn_training(
 
     _, feats = prepared(spark, data_dir)
     train = feats.filter(F.col("split") == "train").select("features", "label")
-    from loomnet.operators.training import sum_tensors
-
-    rows = sum_tensors(gradient_cells(train, grads)).collect()  # one row per parameter tensor
-    total = {(r["layer"], r["name"]): np.asarray(r["v"]) for r in rows}
+    total = sum_tensors(gradient_rows(train, grads))
     n = float(total.pop((-1, "_n"))[0])
     t = epoch + 1
     new = {}
@@ -337,7 +336,7 @@ def churn_score_new_record(spark: SparkSession, data_dir: str, output_dir: str |
     parsed = materialize(parsed.withColumn("reason", reason), "new_records")
     parsed.filter("reason is not null").select("file_name", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
     feats = parsed.filter("reason is null").select("file_name", "line_no", enc.scaled(enc.raw_vector()).alias("features"))
-    scored = score(feats, churn_network(), _saved_churn(spark, data_dir), "features", WIDTH, ["file_name", "line_no"])
+    scored = score(feats, churn_network(), saved_params(spark, data_dir), "features", WIDTH, ["file_name", "line_no"])
     p = F.col("probabilities")[0]
     return scored.select("file_name", "line_no", p.alias("probability"), binarize(p).alias("predicted"))
 

@@ -17,7 +17,7 @@ from loomnet.functions import vectors as V
 from loomnet.operators import layers as LY
 from loomnet.operators import positions
 from loomnet.operators.arrowcols import chunks, list_to_matrix, matrix_to_list
-from loomnet.operators.params import load_params
+from loomnet.operators.params import load_params, params_frame
 from loomnet.session import work_dir
 from loomnet.sources.tables import read_table
 
@@ -253,7 +253,13 @@ def pixel_column_sums(spark: SparkSession, data_dir: str, max_broadcast_repeats:
 
 
 def _square_images(df: DataFrame) -> DataFrame:
-    return well_formed(df).filter((F.col("height") == SIDE) & (F.col("width") == SIDE))
+    """Well-formed images of as many pixels as the networks take, whatever sides they declare."""
+    return well_formed(df).filter(F.size("pixels") == PIXELS)
+
+
+def _conv_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct images of exactly 784 pixels, which the convolution reads as 28 × 28."""
+    return distinct_images(spark, data_dir).filter(F.size("pixels") == PIXELS)
 
 
 def _by_size(batch: pa.RecordBatch):
@@ -426,20 +432,20 @@ def _conv_fn(params_bc, mode: str):
 def conv2d_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """ReLU feature maps (8 × 24 × 24) of the saved convolution layer for every image."""
     bc = spark.sparkContext.broadcast(_params(spark, data_dir, "digit_conv"))
-    imgs = _square_images(distinct_images(spark, data_dir)).select("shard", "row_id", "pixels")
+    imgs = _conv_images(spark, data_dir).select("shard", "row_id", "pixels")
     return imgs.mapInArrow(_conv_fn(bc, "forward"), "shard string, row_id long, maps array<double>")
 
 
 def conv2d_input_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient of each image's summed ReLU maps with respect to its pixels."""
     bc = spark.sparkContext.broadcast(_params(spark, data_dir, "digit_conv"))
-    imgs = _square_images(distinct_images(spark, data_dir)).select("shard", "row_id", "pixels")
+    imgs = _conv_images(spark, data_dir).select("shard", "row_id", "pixels")
     return imgs.mapInArrow(_conv_fn(bc, "input_grad"), "shard string, row_id long, grad array<double>")
 
 
 def conv2d_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over images of ∂Σ relu(z)/∂w and ∂/∂b for the saved convolution layer."""
-    from loomnet.operators.scoring import gradient_cells, mean_gradients
+    from loomnet.operators.gradients import gradient_rows, mean_gradients
 
     params = _params(spark, data_dir, "digit_conv")
     bc = spark.sparkContext.broadcast(params)
@@ -458,14 +464,40 @@ def conv2d_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
             out[(0, "b")] += g["b"]
         return out
 
-    imgs = _square_images(distinct_images(spark, data_dir)).select("pixels")
+    imgs = _conv_images(spark, data_dir).select("pixels")
     shapes = {(0, "w"): params[(0, "w")].shape, (0, "b"): params[(0, "b")].shape}
-    return mean_gradients(gradient_cells(imgs, grads), shapes).select("name", "shape", "values")
+    return mean_gradients(gradient_rows(imgs, grads), shapes).select("name", "shape", "values")
+
+
+def conv_pool_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradients of the saved filters behind 2 × 2 pooling, by the rules that older results were made with.
+
+    Each pooled cell sends a one to its window's first maximum, of windows that share it the last
+    one counts, and neither the activation's derivative nor the number of images plays a part.
+    """
+    from loomnet.operators.gradients import gradient_rows, sum_tensors
+
+    params = _params(spark, data_dir, "digit_conv")
+    bc = spark.sparkContext.broadcast({name: params[(0, name)] for name in "wb"})
+    conv, pool = LY.Conv2D(8, (5, 5), 1, "relu"), LY.MaxPool(2, 1)
+
+    def grads(batch):
+        total = {(0, name): np.zeros(v.shape) for name, v in bc.value.items()}
+        x = list_to_matrix(batch.column("pixels"), PIXELS).reshape(-1, 1, SIDE, SIDE) / 255.0
+        for a, b in chunks(len(x), CHUNK):
+            maps, cache = conv.forward(x[a:b], bc.value)
+            for name, g in conv.backward(cache, pool.route(maps, 1.0, last_wins=True), bc.value, need_dx=False)[0].items():
+                total[0, name] += g
+        return total
+
+    sums = sum_tensors(gradient_rows(_conv_images(spark, data_dir).select("pixels"), grads))
+    found = {k: sums.get(k, np.zeros(params[k].size)).reshape(params[k].shape) for k in ((0, "w"), (0, "b"))}
+    return params_frame(spark, found).select("name", "shape", "values")
 
 
 def dense_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-batch mean gradients of the saved dense model's cross-entropy on the train rows."""
-    from loomnet.operators.scoring import gradient_cells, mean_gradients
+    from loomnet.operators.gradients import gradient_rows, mean_gradients
 
     params = _params(spark, data_dir, "digit_dense")
     bc = spark.sparkContext.broadcast(params)
@@ -486,7 +518,7 @@ def dense_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = _square_images(samples(spark, data_dir)).filter(F.col("split") == "train").select("pixels", "label")
     shapes = {k: v.shape for k, v in params.items()}
-    return mean_gradients(gradient_cells(rows, grads), shapes)
+    return mean_gradients(gradient_rows(rows, grads), shapes)
 
 
 def prepare_digit_features(spark: SparkSession, data_dir: str) -> DataFrame:

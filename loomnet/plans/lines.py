@@ -166,10 +166,13 @@ def loss_surface_points(spark: SparkSession, data_dir: str, output_dir: str | No
     The surface is also written as CSV ``w,b,l`` per series, to ``output_dir`` or a fresh folder
     under the shared checkpoint folder.
     """
-    from loomnet.session import work_dir
+    from loomnet.session import materialize, work_dir
 
-    surface = linefit.loss_surface(_series_moments(spark, data_dir), 100, 100, ["series"])
-    (surface.select("series", "w", "b", F.col("loss").alias("l")).repartition("series")
+    moments = materialize(_series_moments(spark, data_dir), "series_moments")  # the points are read once
+    surface = linefit.loss_surface(moments, 100, 100, ["series"])
+    # an explicit count keeps adaptive execution from packing all the writing into one task
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    (surface.select("series", "w", "b", F.col("loss").alias("l")).repartition(tasks, "series")
      .write.mode("overwrite").partitionBy("series").option("header", True).csv(output_dir or work_dir(spark, "loss_surface")))
     return surface
 

@@ -9,6 +9,7 @@ from loomnet.functions import activations as A
 from loomnet.functions import losses as L
 from loomnet.functions import vectors as V
 from loomnet.operators import matrices as M
+from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
 DIM = 64
@@ -134,15 +135,14 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gram_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """XᵀX of the complete embeddings through the general product of two cell tables.
+    """XᵀX of the complete embeddings through the general product of two matrices in blocks.
 
     Same result as ``gram_matrix``; this path holds neither side whole anywhere, so it
     also serves products whose inner and outer sizes are both large.
     """
-    cells = M.to_cells(complete_rows(spark, data_dir), "vec_id", "embedding", DIM)
-    xt = cells.select(F.col("c").alias("i"), F.col("r").alias("k"), "v")
-    x = cells.select(F.col("r").alias("k"), F.col("c").alias("j"), "v")
-    return M.matmul_cells(xt, x).select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), "v")
+    x = materialize(M.row_blocks(complete_rows(spark, data_dir), "vec_id", "embedding", DIM), "embedding_blocks")
+    product = M.matmul_blocks(M.transpose_blocks(x), x, (DIM, DIM))
+    return product.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), "v")
 
 
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/loomnet/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str):
     """Collect a result whose size is bounded by a model or a parameter, never by data.
 

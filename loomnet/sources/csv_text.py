@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Possessive runs need no backtracking, so a field may have any length. Each field follows a
-# comma; one is put before the line, so that an empty first field counts too.
+# comma; one is put before the line, so that an empty first field counts too. Quotes only
+# enclose a field if it ends with them: "Bo" Lee is text as it stands.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-FIELD_PATTERN = f",({QUOTED}|[^,]*+)"
+FIELD_PATTERN = f",({QUOTED}(?=,|\\z)|[^,]*+)"
 NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 # Field names of a customer export line, in order (14 fields).

@@ -1,4 +1,4 @@
-"""The product of two cell tables against NumPy, with missing cells and a narrow inner size."""
+"""The product of two matrices in blocks against NumPy, with missing cells and a narrow inner size."""
 
 import numpy as np
 import pytest
@@ -11,15 +11,15 @@ def _cells(spark, m, keys):
     return spark.createDataFrame(rows, f"{keys[0]} long, {keys[1]} long, v double")
 
 
-@pytest.mark.parametrize("shape,salts", [((7, 3, 5), None), ((9, 1, 4), 5), ((4, 6, 2), 1)])
-def test_matmul_cells_matches_numpy(spark, shape, salts):
+@pytest.mark.parametrize("shape,salts", [((7, 3, 5), 1), ((300, 1, 4), 5), ((4, 600, 260), 2)])
+def test_matmul_blocks_matches_numpy(spark, shape, salts):
     n, k, m = shape
     rng = np.random.default_rng(n * 100 + k)
     # Made-up matrices with about a third of their cells zero (absent from the tables).
     a = rng.normal(size=(n, k)) * (rng.random((n, k)) > 0.3)
     b = rng.normal(size=(k, m)) * (rng.random((k, m)) > 0.3)
     a[0, :] = 0.0
-    got = M.matmul_cells(_cells(spark, a, ("i", "k")), _cells(spark, b, ("k", "j")), salts=salts).collect()
+    got = M.matmul_blocks(M.cell_blocks(_cells(spark, a, ("i", "k"))), M.cell_blocks(_cells(spark, b, ("k", "j"))), salts=salts).collect()
     c = np.zeros((n, m))
     for r in got:
         c[r["i"], r["j"]] = r["v"]
