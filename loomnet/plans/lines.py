@@ -170,9 +170,9 @@ def loss_surface_points(spark: SparkSession, data_dir: str, output_dir: str | No
 
     moments = materialize(_series_moments(spark, data_dir), "series_moments")  # the points are read once
     surface = linefit.loss_surface(moments, 100, 100, ["series"])
-    # an explicit count keeps adaptive execution from packing all the writing into one task
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    (surface.select("series", "w", "b", F.col("loss").alias("l")).repartition(tasks, "series")
+    # dealing out the series before their grids are made moves a row of each instead of 10,000
+    dealt = linefit.loss_surface(moments.repartition(4 * spark.sparkContext.defaultParallelism, "series"), 100, 100, ["series"])
+    (dealt.select("series", "w", "b", F.col("loss").alias("l"))
      .write.mode("overwrite").partitionBy("series").option("header", True).csv(output_dir or work_dir(spark, "loss_surface")))
     return surface
 

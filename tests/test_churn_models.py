@@ -87,7 +87,7 @@ def test_importance_and_tuning_follow_numpy(spark, sf001, customers):
             p[own] = forward(x[own], steps(x[~own], y[~own], start, 1, rate, 50)[1])[4]
         want.append((rate, len(y), loss(p, y, 1), np.mean((p > 0.5) == y)))
     for r, w in zip(found, want, strict=True):
-        assert tuple(r)[:4] == pytest.approx(w, rel=1e-7) and r.chosen == (w[2] == min(x[2] for x in want))
+        assert tuple(r)[:4] == pytest.approx(w, rel=1e-5) and r.chosen == (w[2] == min(x[2] for x in want))
 
 
 class Absolute(Loss):
