@@ -15,6 +15,7 @@ from loomnet.llm.fingerprints import runs
 from loomnet.sources.tables import read_table
 
 BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 8 << 20
 
 
 def word_stream(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,11 +64,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, l
     An item is in a document if tiles of at least ``least`` words cover the share
     ``coverage`` of its words. Words are compared without regard to ASCII case. Items of fewer
     than ``least`` words, null and empty texts match nothing; rows repeated in either table
-    give repeated results. The documents are read once for every ``BLOCK_ITEMS`` items, whose
-    words go to every task, and are never shuffled.
+    give repeated results. The documents are read once for every ``BLOCK_ITEMS`` items or
+    ``BLOCK_BYTES`` of them, whose words go to every task, and are never shuffled.
     """
     items = benchmark.filter("text is not null").select("item_id", "text")
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-count // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
     result = "doc_id long, item_id long, coverage double, n_tiles int"
     if blocks == 0:
         return docs.select("doc_id").limit(0).selectExpr("doc_id", "doc_id as item_id", "0d as coverage", "0 as n_tiles")

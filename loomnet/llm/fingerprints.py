@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FLUSH = 1 << 21
+FLUSH = 1 << 20
 Entries = tuple[np.ndarray, ...]
 NAMES = ["range", "settled", "hashes", "owners", "places"]
 PACKED = "range int, settled boolean, hashes binary, owners binary, places binary"

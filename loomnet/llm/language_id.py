@@ -27,6 +27,7 @@ FAMILIES = {
     "indic": ["bn", "gu", "hi", "mr", "ne", "pa", "ur"],
 }
 FEATURES = 1 << 12
+SLICE_ROWS = 1024
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, families: dict[str, list[str]] = FAMILIES
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in textscan.text_slices(batch["text"]):
+            for row, data, offsets in textscan.text_slices(batch["text"], most_rows=SLICE_ROWS):
                 rows = text_features(data, offsets)
                 yield pa.record_batch([batch["lang"].slice(row, len(rows)), pa.array([r.tobytes() for r in rows], pa.binary())], names=["lang", "features"])
 
@@ -136,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in textscan.text_slices(batch["text"]):
+            for row, data, offsets in textscan.text_slices(batch["text"], most_rows=SLICE_ROWS):
                 language, score = shared.value.predict(text_features(data, offsets))
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, len(language)).columns, pa.array(language, pa.string()), pa.array(score, pa.float64())],
                                                  names=schema.names)

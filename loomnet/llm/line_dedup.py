@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomnet.llm.schemas import free_names
 from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
@@ -124,13 +125,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(line_start(F.col("line"), ranks)).alias("start"))
     firsts = materialize(firsts.select("place", "start"), "distinct_lines")
     new = firsts.select("place.*").join(similar_earlier(firsts, lines, ranks), ["doc_id", "line_no"], "left_anti")
-    kept = new.groupBy(F.col("doc_id").alias("kept_id")).agg(F.collect_set("line_no").alias("kept"))
+    kept_id, kept_lines = free_names(docs, "kept_id", "kept")
+    kept = new.groupBy(F.col("doc_id").alias(kept_id)).agg(F.collect_set("line_no").alias(kept_lines))
     all_lines = F.split("text", "\n")
-    stays = lambda line, i: (F.trim(line) == "") | F.array_contains(F.coalesce("kept", F.array().cast("array<int>")), i)
+    stays = lambda line, i: (F.trim(line) == "") | F.array_contains(F.coalesce(kept_lines, F.array().cast("array<int>")), i)
     left = F.filter(all_lines, stays)
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left").withColumns({
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[kept_id]), "left").withColumns({
         "text": F.array_join(left, "\n"), "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).cast("long"),
-        "n_removed": F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines) - F.size(left)).cast("long")}).drop("kept_id", "kept")
+        "n_removed": F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines) - F.size(left)).cast("long")}).drop(kept_id, kept_lines)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``limit`` bytes.
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES, most_rows: int = 1 << 31) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about ``limit`` bytes and at most ``most_rows`` rows.
 
     Yields (first row, bytes, offsets of the rows in them); nulls count as empty texts, and
     a longer text makes a run of its own.
@@ -55,7 +55,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     row = 0
     while row < len(texts):
         before = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, before + limit, "right")))
+        stop = max(row + 1, min(row + most_rows, int(np.searchsorted(ends, before + limit, "right"))))
         part = pc.fill_null(texts.slice(row, stop - row), "").cast(pa.large_string())
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomnet.llm.schemas import with_fields
+from loomnet.llm.schemas import free_names, with_fields
 from loomnet.session import collect_bounded, materialize
 from loomnet.sources.tables import read_table
 
@@ -36,13 +36,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column, lengths: list[int]) -> Column:
+def candidate_keys(host: Column, path: Column, lengths: list[int], most_labels: int) -> Column:
     """Every key a fitting rule could have, the longest host first, then the longest path.
 
-    A key is a host or a parent domain of it, and a path prefix of one of ``lengths``.
+    A key is a host or a parent domain of it, of at most ``most_labels`` labels, and a path prefix of
+    one of ``lengths``.
     """
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     sizes = F.filter(F.array(*[F.lit(n) for n in sorted(lengths, reverse=True)]).cast("array<int>"), lambda n: n <= F.length(path))
     return F.flatten(F.transform(hosts, lambda h: F.transform(sizes, lambda n: F.concat(h, F.lit("\n"), F.substring(path, F.lit(1), n)))))
 
@@ -132,7 +133,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     pages = pages.drop("host", "path", "rule", "verdict").withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     lengths = [r[0] for r in collect_bounded(rules.select(F.length("path")).distinct(), 10_000, "lengths of rule paths")]
-    keys = candidate_keys(F.col("host"), F.col("path"), lengths)
+    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    keys = candidate_keys(F.col("host"), F.col("path"), lengths, most_labels)
     verdicts = sorted(r[0] for r in collect_bounded(rules.select("verdict").distinct(), 100, "verdicts"))
     listed = rules.select(F.xxhash64(F.concat("host", F.lit("\n"), "path")).alias("key"), "verdict")
     asked = pages.select(F.explode(keys).alias("text")).select(F.xxhash64("text").alias("key")).distinct()
@@ -142,7 +144,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, texts = batch["hashes"], batch["keys"].flatten()
+            lists, texts = batch[hash_column], batch[key_column].flatten()
             flat = lists.flatten().to_numpy()
             best = np.full(len(batch), len(flat), np.int64)
             verdict = np.full(len(batch), default, object)
@@ -153,11 +155,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                 better = hits[first] < best[row]
                 best[row[better]], verdict[row[better]] = hits[first][better], name
             rule = texts.take(pa.array(best, mask=best == len(flat)))
-            kept = [batch[c] for c in batch.schema.names if c not in ("keys", "hashes")]
+            kept = [batch[c] for c in batch.schema.names if c not in (key_column, hash_column)]
             yield pa.RecordBatch.from_arrays([*kept, rule, pa.array(verdict, pa.string())], names=out.names)
 
     out = with_fields(pages, "rule string, verdict string")
-    judged = pages.withColumn("keys", keys).withColumn("hashes", F.transform("keys", lambda k: F.xxhash64(k))).mapInArrow(run, out)
+    key_column, hash_column = free_names(pages, "keys", "hashes")
+    judged = pages.withColumn(key_column, keys).withColumn(hash_column, F.transform(key_column, lambda k: F.xxhash64(k))).mapInArrow(run, out)
     return judged.withColumn("rule", F.translate("rule", "\n", ""))
 
 

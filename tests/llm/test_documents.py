@@ -121,6 +121,43 @@ def test_reordered_item_is_found(spark):
     assert contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_tiles_equal_plain_greedy_tiling():
+    def plain(a, b, least):
+        used_a, used_b, found = [False] * len(a), [False] * len(b), []
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(a)):
+                for j in range(len(b)):
+                    n = 0
+                    while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and not used_a[i + n] and not used_b[j + n]:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best[0], -best[1], -best[2]
+            if n < least:
+                return sum(found)
+            used_a[i : i + n] = used_b[j : j + n] = [True] * n
+            found.append(n)
+
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        a = rng.integers(0, 4, rng.integers(3, 25)).astype(np.uint64)
+        b = np.r_[rng.integers(0, 4, 8).astype(np.uint64), a[len(a) // 2 :], rng.integers(0, 4, 3).astype(np.uint64), a[: len(a) // 2]]
+        assert sum(t[2] for t in contamination.tiles(a, b, 3)) == plain(a.tolist(), b.tolist(), 3)
+
+
+def test_many_empty_texts_are_classified_in_small_slices(spark):
+    docs = spark.createDataFrame([(i, None if i % 2 else "") for i in range(5000)], "doc_id long, text string").coalesce(1)
+    rows = np.eye(2, language_id.FEATURES, dtype=np.float32)
+    model = language_id.LanguageModel(np.array(["en", "fr"], object), rows, language_id.FAMILIES)
+    assert language_id.identify_languages(docs, model).filter("lang_pred = 'und' and score = 0").count() == 5000
+
+
+def test_line_dedup_keeps_columns_with_the_names_it_uses(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 5), (2, "a b\nc", "y", 6)], "doc_id long, text string, kept string, kept_id int")
+    got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["kept"], r["kept_id"]) for r in got] == [("a b", "x", 5), ("c", "y", 6)]
+
+
 def test_languages_held_out(spark, sf01, odd):
     for folder in (sf01, odd):
         got = language_id.document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
