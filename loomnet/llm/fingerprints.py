@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FLUSH = 1 << 20
+RANGES_PER_PARTITION = 4
 Entries = tuple[np.ndarray, ...]
 NAMES = ["range", "settled", "hashes", "owners", "places"]
 PACKED = "range int, settled boolean, hashes binary, owners binary, places binary"
@@ -117,10 +118,10 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
 
     ``entries`` may add a fourth array that marks places it already knows to belong there.
 
-    Every owner has one row. There are as many hash ranges as shuffle partitions, which
-    is what sizes a task; set ``spark.sql.shuffle.partitions`` by the input.
+    Every owner has one row. There are four hash ranges for each shuffle partition, and a task holds
+    one range at a time; set ``spark.sql.shuffle.partitions`` by the input.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Entries] = []
