@@ -17,7 +17,6 @@ from loomnet.operators.importance import losses_without
 from loomnet.operators.scoring import score
 from loomnet.plans import churn
 from loomnet.session import materialize, work_dir
-from loomnet.sources.tables import read_table
 
 CHURNER_WEIGHT = 10.0
 RATE = 0.05
