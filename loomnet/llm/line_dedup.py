@@ -1,7 +1,7 @@
 """Removal of lines that repeat an earlier line, also with small changes.
 
-Everything here is DataFrame functions: a line is an array of fingerprints of its runs of
-words, and only fingerprints, never lines, are compared across documents.
+Everything here is DataFrame functions: a line is a sorted array of word numbers, and only
+these, never lines, are compared across documents.
 """
 
 from __future__ import annotations
@@ -13,118 +13,112 @@ from loomnet.llm.schemas import free_names
 from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
-WORDS = 5
-RANK_BITS = 14
+SLOT_BITS = 20
+HASH_BITS = 27
 
 
-def line_words(line: Column) -> Column:
-    """Hashes of the words between spaces, in lower case."""
-    return F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: F.xxhash64(w))
+def word_counts(docs: DataFrame) -> Column:
+    """One character for each slot of word hashes, which rises with how often its words occur.
 
-
-def line_runs(line: Column) -> Column:
-    """Hashes of the runs of five words of a line; a shorter line is its whole word sequence."""
-    def runs(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
-        # get() gives null beyond the end of a short line, which the hash skips
-        return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS)]))
-
-    # as the element of an array, the words are worked out once for all runs
-    return F.get(F.transform(F.array(line_words(line)), runs), F.lit(0))
-
-
-def run_ranks(lines: DataFrame) -> Column:
-    """A rank for the upper bits of a run's hash, rising with how many runs of all lines have them.
-
-    The table has a fixed size. A run that many near copies share lifts its rank well above those
-    of rare runs at any size of the input, as both grow with it.
+    The text has a fixed size, whatever the number of words: rare words share slots, and only
+    the order in which words are compared depends on it, never a result.
     """
-    bits = F.transform(line_runs(F.col("line")), lambda h: F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int"))
-    counts = lines.select(F.explode(bits).alias("bits")).groupBy("bits").count()
-    table = {r["bits"]: r["count"] for r in counts.collect()}  # at most 2 ** RANK_BITS rows
-    rank = [0] * (1 << RANK_BITS)
-    for r, b in enumerate(sorted(range(len(rank)), key=lambda b: (table.get(b, 0), b))):
-        rank[b] = r - len(rank) // 2  # so that signed numbers keep the order
-    return F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
-
-
-def line_grams(line: Column, ranks: Column) -> Column:
-    """The distinct runs of five words of a line as fingerprints, the rarest first.
-
-    The rank takes the place of the upper bits it was looked up by, so no bit is lost.
-    """
-    def ranked(h: Column) -> Column:
-        rank = F.get(ranks, F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int"))
-        return F.shiftleft(rank, 64 - RANK_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << 64 - RANK_BITS) - 1)))
-
-    return F.sort_array(F.array_distinct(F.transform(line_runs(line), ranked)))
-
-
-def line_start(line: Column, ranks: Column) -> Column:
-    """Number of runs of a line, and the first of them: similar lines have one of these in common."""
-    def start(grams: Column) -> Column:
-        n = F.size(grams)
-        return F.struct(n.alias("n"), F.slice(grams, 1, (n - F.ceil(n * 3 / 4) + 1).cast("int")).alias("prefix"))
-
-    return F.get(F.transform(F.array(line_grams(line, ranks)), start), F.lit(0))
-
-
-def alike(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
-    """Places of the later lines of those ``pairs`` (earlier, later) that share 75% of their runs."""
+    slots, block = 1 << SLOT_BITS, 1 << 10
+    words = docs.select(F.explode(F.split(F.translate(F.lower("text"), "\n", " "), " ")).alias("word"))
+    seen = words.select(F.xxhash64("word").bitwiseAND(F.lit(slots - 1)).alias("slot"), F.lit(1).alias("n"))
+    every = docs.sparkSession.range(slots).select(F.col("id").alias("slot"), F.lit(0).alias("n"))
+    counts = seen.unionByName(every).groupBy("slot").agg(F.sum("n").alias("n"))
+    level = F.char(F.least(F.floor(F.log2(F.col("n") + 1)), F.lit(31)) + 64)
+    parts = counts.groupBy((F.col("slot") / block).cast("int").alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("slot", level.alias("level")))).alias("levels"))
+    rows = parts.select("part", F.array_join("levels.level", "").alias("levels")).collect()  # slots / block rows
+    return F.lit("".join(r["levels"] for r in sorted(rows)).encode())
+
+
+def line_words(line: Column, counts: Column) -> Column:
+    """The distinct words of a line between spaces, in lower case, as numbers, the rarest first."""
+    def number(word: Column) -> Column:
+        def ranked(h: Column) -> Column:
+            slot = h.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
+            level = F.ascii(F.substring(counts, slot + 1, 1).cast("string")) - 80
+            return (level * (1 << HASH_BITS) + F.shiftrightunsigned(h, 64 - HASH_BITS)).cast("int")
+
+        # as the element of an array, the hash is worked out once
+        return F.get(F.transform(F.array(F.xxhash64(word)), ranked), F.lit(0))
+
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.lower(line), " "), ""), number)))
+
+
+def alike(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Places (doc_id, line_no) of the later lines of those ``pairs`` that share 80% of their words."""
     pairs = materialize(pairs.distinct(), "line_pairs")
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct().select("place.*")
-    texts = lines.join(asked, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), line_grams(F.col("line"), ranks).alias("grams"))
-    texts = materialize(texts, "line_grams")
-    x = texts.select(F.col("place").alias("earlier"), F.col("grams").alias("x"))
-    y = texts.select(F.col("place").alias("later"), F.col("grams").alias("y"))
+    words = firsts.join(asked, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
+    words = materialize(words, "line_words")
+    x = words.select(F.col("place").alias("earlier"), F.col("words").alias("x"))
+    y = words.select(F.col("place").alias("later"), F.col("words").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    found = pairs.join(x, "earlier").join(y, "later").withColumn("common", common)
-    found = found.filter(4 * F.col("common") >= 3 * (F.size("x") + F.size("y") - F.col("common")))
-    return materialize(found.select("later").distinct(), "similar_lines")
+    found = pairs.join(x, "earlier").join(y, "later").filter(9 * common >= 4 * (F.size("x") + F.size("y")))
+    return materialize(found.select("later.*").distinct(), "similar_lines")
 
 
-def similar_earlier(firsts: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
-    """Places (doc_id, line_no) of the distinct lines that resemble an earlier one.
+def candidates(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
+    """Pairs of places with a common ``key`` whose sizes and word bits allow 80% common words.
 
-    ``firsts`` has place (doc_id, line_no) and start of every distinct line. Two lines that
-    share 75% of their runs have one in common among the first quarter of both, in lengths that
-    allow it, and close enough to the start that what follows can still reach the needed
-    overlap. Lines are first compared with the earliest line of each such run, which settles
-    large groups of near copies; only lines still open then meet the other earlier ones.
+    Sets of a and b words that share 80% differ in at most (a + b) / 9 words, and so do their
+    bits. Lines with a negative size are found by others but look for none themselves.
     """
-    heads = firsts.select("place", "start.n", F.posexplode("start.prefix").alias("at", "gram"))
-    shared = heads.groupBy("gram").count().filter("count > 1").select("gram")
-    heads = materialize(heads.join(shared, "gram"), "line_prefixes")
-    leaders = heads.groupBy("gram").agg(F.min(F.struct("place", "n", "at")).alias("first")).select("gram", "first.*")
+    a, b = earlier.alias("a"), later.alias("b")
+    before = (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line_no") < F.col("b.line_no")))
+    n, m = F.abs("a.n"), F.col("b.n")
+    fits = (9 * F.abs(n - m) <= n + m) & (9 * F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= n + m)
+    if "at" in earlier.columns:  # what follows the common word must still hold the needed number of words
+        fits = (9 * F.least(n - F.col("a.at"), m - F.col("b.at")) >= 4 * (n + m)) & fits
+    pairs = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & fits & before)
+    return pairs.select(F.struct("a.doc_id", "a.line_no").alias("earlier"), F.struct("b.doc_id", "b.line_no").alias("later"))
+
 
-    def meet(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        a, b = earlier.alias("a"), later.alias("b")
-        needed = F.ceil((F.col("a.n") + F.col("b.n")) * 3 / 7)
-        reach = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.place") < F.col("b.place")) & (reach >= needed))
-        return pairs.select(F.col("a.place").alias("earlier"), F.col("b.place").alias("later"))
+def similar_earlier(firsts: DataFrame) -> DataFrame:
+    """Places (doc_id, line_no) of the distinct lines that resemble an earlier one.
 
-    settled = alike(meet(leaders, heads), lines, ranks)
-    open_ = heads.join(settled, heads["place"] == settled["later"], "left_anti")
-    others = heads.join(leaders.select("gram", "place"), ["gram", "place"], "left_anti")
-    return settled.unionByName(alike(meet(others, open_), lines, ranks)).select("later.*")
+    ``firsts`` has doc_id, line_no and words (the rarest first) of every distinct line. Lines
+    are first compared with the earliest one that has three of their rarest words in a row,
+    which settles large groups of near copies in one pass. Lines still open then meet every
+    earlier line that has a word in common among the first fifth of both.
+    """
+    place = ["doc_id", "line_no"]
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)))))
+    lines = firsts.select(*place, F.size("words").alias("n"), bits.alias("bits"), "words")
+    runs = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]))
+    runs = lines.select(*place, "n", "bits", F.explode(F.array_distinct(runs)).alias("run"))
+    leaders = runs.groupBy("run").agg(F.min(F.struct(*place, "n", "bits")).alias("first")).select("run", "first.*")
+    settled = alike(candidates(leaders, runs, "run"), firsts)
+
+    asks = lines.join(settled.withColumn("settled", F.lit(True)), place, "left")
+    size = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
+    start = F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))
+    heads = asks.select(*place, size.alias("n"), "bits", F.posexplode(start).alias("at", "word"))
+    return settled.unionByName(alike(candidates(heads, heads, "word"), firsts))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that repeat an earlier one.
 
     Adds ``n_lines`` and ``n_removed`` and replaces ``text``. Earlier means a smaller doc_id, or
-    the same document further up. Lines are alike if their sets of five-word runs share 75%
-    (A-Z and other letters without regard to case); lines without words stay. They are judged
-    on the input, not on what is left. A null text stays null and has no lines.
+    the same document further up. Lines are alike if their sets of words share 80% (regardless
+    of case and order), so a line of nine words or more is also found with one word changed.
+    Words are compared by numbers of 32 bits. Lines without words stay. Lines are judged on the
+    input, not on what is left: of equal lines the first stays, unless it resembles another. A
+    null text stays null and has no lines; documents without an id take no part in near copies.
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter("trim(line) <> ''")
-    ranks = run_ranks(lines)
+    words = line_words(F.col("line"), word_counts(docs))
     firsts = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(line_start(F.col("line"), ranks)).alias("start"))
-    firsts = materialize(firsts.select("place", "start"), "distinct_lines")
-    new = firsts.select("place.*").join(similar_earlier(firsts, lines, ranks), ["doc_id", "line_no"], "left_anti")
+        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(words).alias("words"))
+    firsts = materialize(firsts.select("place.*", "words"), "distinct_lines")
+    new = firsts.select("doc_id", "line_no").join(similar_earlier(firsts), ["doc_id", "line_no"], "left_anti")
     kept_id, kept_lines = free_names(docs, "kept_id", "kept")
     kept = new.groupBy(F.col("doc_id").alias(kept_id)).agg(F.collect_set("line_no").alias(kept_lines))
     all_lines = F.split("text", "\n")

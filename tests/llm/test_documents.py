@@ -74,16 +74,31 @@ def test_lines(docs):
     for k, text in sorted(rows(docs).items()):
         kept = []
         for line in (text or "").split("\n"):
-            w = [x for x in line.lower().split(" ") if x]
-            grams = frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4)))
-            near = set().union(*(seen[g] for g in grams)) if w else set()
-            if not any(4 * len(s & grams) >= 3 * len(s | grams) for s in near):
+            words = frozenset(x for x in line.lower().split(" ") if x)
+            near = set().union(*(seen[w] for w in words))
+            if not any(5 * len(s & words) >= 4 * len(s | words) for s in near):
                 kept.append(line)
-            for g in grams if w else ():
-                seen[g].add(grams)
+            for w in words:
+                seen[w].add(words)
         assert got[k] == (None if text is None else "\n".join(kept))
 
 
+def test_lines_with_changed_words(spark):
+    """Lines made up for the test: edited copies of each other, on both sides of the threshold."""
+    line = "one two three four five six seven eight nine ten eleven twelve"
+    made = [line, line.replace("six", "6"), line.replace("six", "6").replace("two", "2").replace("ten", "10")]
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        words = made[rng.integers(len(made))].split() if rng.random() < 0.7 else [f"w{i}" for i in rng.zipf(1.3, rng.integers(1, 40))]
+        for _ in range(rng.integers(4)):
+            words[rng.integers(len(words))] = f"x{rng.integers(300)}"
+        made.append(" ".join(words))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made)], "doc_id long, text string")
+    got = rows(line_dedup.remove_repeated_lines(docs))
+    assert (got[0], got[1], got[2]) == (made[0], "", made[2])
+    test_lines(docs)
+
+
 def test_pieces_equal_the_library(docs):
     path = sentencepieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
