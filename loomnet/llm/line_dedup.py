@@ -13,7 +13,7 @@ from loomnet.llm.schemas import free_names
 from loomnet.session import materialize
 from loomnet.sources.tables import read_table
 
-SLOT_BITS = 20
+SLOT_BITS = 18
 HASH_BITS = 27
 
 
@@ -37,22 +37,26 @@ def word_counts(docs: DataFrame) -> Column:
 
 def line_words(line: Column, counts: Column) -> Column:
     """The distinct words of a line between spaces, in lower case, as numbers, the rarest first."""
-    def number(word: Column) -> Column:
-        def ranked(h: Column) -> Column:
-            slot = h.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
-            level = F.ascii(F.substring(counts, slot + 1, 1).cast("string")) - 80
-            return (level * (1 << HASH_BITS) + F.shiftrightunsigned(h, 64 - HASH_BITS)).cast("int")
+    def number(h: Column) -> Column:
+        slot = h.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
+        level = F.ascii(F.substring(counts, slot + 1, 1).cast("string")) - 80
+        return (level * (1 << HASH_BITS) + F.shiftrightunsigned(h, 64 - HASH_BITS)).cast("int")
 
-        # as the element of an array, the hash is worked out once
-        return F.get(F.transform(F.array(F.xxhash64(word)), ranked), F.lit(0))
+    hashes = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda word: F.xxhash64(word))
+    return F.sort_array(F.array_distinct(F.transform(F.array_distinct(hashes), number)))
 
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.lower(line), " "), ""), number)))
+
+def word_bits(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words falls on it."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
 def alike(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places (doc_id, line_no) of the later lines of those ``pairs`` that share 80% of their words."""
     pairs = materialize(pairs.distinct(), "line_pairs")
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct().select("place.*")
+    asked = materialize(asked, "asked_lines")  # its known size lets Spark broadcast it if it is small
     words = firsts.join(asked, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
     words = materialize(words, "line_words")
     x = words.select(F.col("place").alias("earlier"), F.col("words").alias("x"))
@@ -81,21 +85,18 @@ def candidates(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
 def similar_earlier(firsts: DataFrame) -> DataFrame:
     """Places (doc_id, line_no) of the distinct lines that resemble an earlier one.
 
-    ``firsts`` has doc_id, line_no and words (the rarest first) of every distinct line. Lines
-    are first compared with the earliest one that has three of their rarest words in a row,
-    which settles large groups of near copies in one pass. Lines still open then meet every
-    earlier line that has a word in common among the first fifth of both.
+    ``firsts`` has doc_id, line_no, words (the rarest first), their number n and their bits for
+    every distinct line. Lines are first compared with the earliest one that has three of their
+    rarest words in a row, which settles large groups of near copies in one pass. Lines still
+    open then meet every earlier line that has a word in common among the first fifth of both.
     """
     place = ["doc_id", "line_no"]
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)))))
-    lines = firsts.select(*place, F.size("words").alias("n"), bits.alias("bits"), "words")
     runs = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]))
-    runs = lines.select(*place, "n", "bits", F.explode(F.array_distinct(runs)).alias("run"))
+    runs = firsts.select(*place, "n", "bits", F.explode(F.array_distinct(runs)).alias("run")).repartition("run")
     leaders = runs.groupBy("run").agg(F.min(F.struct(*place, "n", "bits")).alias("first")).select("run", "first.*")
     settled = alike(candidates(leaders, runs, "run"), firsts)
 
-    asks = lines.join(settled.withColumn("settled", F.lit(True)), place, "left")
+    asks = firsts.join(settled.withColumn("settled", F.lit(True)), place, "left")
     size = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
     start = F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))
     heads = asks.select(*place, size.alias("n"), "bits", F.posexplode(start).alias("at", "word"))
@@ -117,7 +118,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     words = line_words(F.col("line"), word_counts(docs))
     firsts = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(words).alias("words"))
-    firsts = materialize(firsts.select("place.*", "words"), "distinct_lines")
+    firsts = materialize(firsts.select("place.*", "words", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits")), "distinct_lines")
     new = firsts.select("doc_id", "line_no").join(similar_earlier(firsts), ["doc_id", "line_no"], "left_anti")
     kept_id, kept_lines = free_names(docs, "kept_id", "kept")
     kept = new.groupBy(F.col("doc_id").alias(kept_id)).agg(F.collect_set("line_no").alias(kept_lines))
