@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -42,11 +44,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     read it back.
 
     This cuts the lineage: the jobs that follow read the written table instead of
-    recomputing its shuffles, and a lost executor costs a re-read, not a recomputation.
+    recomputing its shuffles, and a lost executor costs a re-read, not a recomputation. The
+    shuffle files of the write are deleted as soon as it ends, since nothing reads them again.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
