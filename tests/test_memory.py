@@ -35,3 +35,10 @@ def test_input_gradient_needs_little_memory():
     p = {name: params[0, name] for name in "wb"}
     maps, cache = conv.forward(np.ones((64, 1, 28, 28)), p)
     assert peak_mb(lambda: conv.backward(cache, maps, p)) < 40
+
+
+def test_feature_maps_leave_in_small_batches():
+    run = digits._conv_fn(SimpleNamespace(value=conv_params(digits.conv_digit_network())), "forward")
+    sizes = []
+    assert peak_mb(lambda: sizes.extend(out.num_rows for out in run([made_up_images(1000)]))) < 60
+    assert sum(sizes) == 1000 and max(sizes) <= digits.MAP_CHUNK
