@@ -96,10 +96,11 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable distinct records, the last fifth by row_number marked 'test'.
 
     Several jobs read these rows (class and scaler fits, training, scoring), so the
-    de-duplicated rows and then the split are each written once and read back.
+    de-duplicated rows and then the split are each written once and read back. Numbering
+    leaves the rows in a few tasks, so they are dealt out again for the jobs that follow.
     """
     records = materialize(usable(distinct_records(spark, data_dir)), "churn_usable")
-    return materialize(positions.holdout_split(records, "row_number", (), 0.2), "churn_split")
+    return materialize(positions.holdout_split(records, "row_number", (), 0.2).repartition("row_number"), "churn_split")
 
 
 def fit_encoding(split: DataFrame) -> tuple[ChurnEncoding, DataFrame]:
