@@ -22,6 +22,22 @@ def _features(batch, col, width, scale):
     return x / scale if scale != 1.0 else x
 
 
+def _score_fn(bc, network, features, width, passthrough, scale, activations, schema):
+    """Scores some hundred rows at a time, however many arrive together."""
+
+    def run(batches):
+        p = bc.value
+        for batch in batches:
+            for a, b in chunks(batch.num_rows, CHUNK):
+                rows = batch.slice(a, b - a)
+                x = _features(rows, features, width, scale)
+                outs = network.forward(x, p, keep=True)[2] if activations else [network.forward(x, p)]
+                arrays = [matrix_to_list(o.reshape(b - a, -1)) for o in outs]
+                yield pa.RecordBatch.from_arrays([rows.column(c) for c in passthrough] + arrays, schema=schema)
+
+    return run
+
+
 def score(
     df: DataFrame, network, params: dict, features: str, width: int, passthrough: list[str],
     out: str = "probabilities", scale: float = 1.0, activations: bool = False,
@@ -36,26 +52,8 @@ def score(
         extra = [T.StructField(out, T.ArrayType(T.DoubleType()))]
     schema = T.StructType(fields + extra)
 
-    def run(batches):
-        p = bc.value
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x = _features(batch, features, width, scale)
-            if activations:
-                parts = [[] for _ in network.layers]
-                for a, b in chunks(n, CHUNK):
-                    _, _, outs = network.forward(x[a:b], p, keep=True)
-                    for i, o in enumerate(outs):
-                        parts[i].append(o.reshape(b - a, -1))
-                arrays = [matrix_to_list(np.concatenate(q)) for q in parts]
-            else:
-                ys = [network.forward(x[a:b], p).reshape(b - a, -1) for a, b in chunks(n, CHUNK)]
-                arrays = [matrix_to_list(np.concatenate(ys))]
-            cols = [batch.column(c) for c in passthrough] + arrays
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
-
+    run = _score_fn(bc, network, features, width, passthrough, scale, activations,
+                    pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema]))
     return spread(df.select(*passthrough, features)).mapInArrow(run, schema)
 
 
