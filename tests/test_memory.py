@@ -5,9 +5,13 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from loomnet.operators.arrowcols import matrix_to_list
-from loomnet.plans import digits
+from loomnet.operators import synchronous as SY
+from loomnet.operators import training as TR
+from loomnet.operators.arrowcols import binary_to_matrix, matrix_to_binary, matrix_to_list
+from loomnet.operators.scoring import _score_fn
+from loomnet.plans import churn, digits
 
 
 def peak_mb(work) -> float:
@@ -42,3 +46,53 @@ def test_feature_maps_leave_in_small_batches():
     sizes = []
     assert peak_mb(lambda: sizes.extend(out.num_rows for out in run([made_up_images(1000)]))) < 60
     assert sum(sizes) == 1000 and max(sizes) <= digits.MAP_CHUNK
+
+
+def test_scoring_needs_little_memory_for_a_large_batch():
+    network = digits.dense_digit_network()
+    schema = pa.schema([("row_id", pa.int64()), ("p", pa.list_(pa.float64()))])
+    run = _score_fn(SimpleNamespace(value=conv_params(network)), network, "pixels", digits.PIXELS, ["row_id"], 255.0, False, schema)
+    batch, rows = made_up_images(10_000), []
+    assert peak_mb(lambda: rows.extend(out.num_rows for out in run([batch]))) < 20
+    assert sum(rows) == 10_000
+
+
+def test_packed_samples_are_dealt_evenly(spark):
+    df = spark.range(0, 80_000, 1, 1).selectExpr("array(double(id)) x", "array(0D) y")
+    packed = SY.pack_samples(df, "x", "y", 1, 1)
+    assert packed.agg(F.sum("n")).first()[0] == 80_000
+    rows = [r[0] for r in packed.groupBy(F.spark_partition_id()).agg(F.sum("n")).select("sum(n)").collect()]
+    assert len(rows) >= spark.sparkContext.defaultParallelism and max(rows) <= 20_000
+
+
+def test_numbered_customers_lie_in_several_files(spark, sf001):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        assert len(churn.split_rows(spark, sf001).inputFiles()) > 1
+    finally:
+        spark.conf.set(merge, before)
+
+
+def test_partitions_follow_the_number_of_images(spark, monkeypatch):
+    monkeypatch.setattr(digits, "IMAGES_PER_PARTITION", 10)
+    images = spark.range(300).selectExpr("concat('train-', id % 2) shard", "id % 200 row_id", "array(1) pixels")
+    once = digits.one_of_each(images)
+    assert once.count() == 200 and once.rdd.getNumPartitions() == 30
+
+
+def test_small_network_steps_update_one_vector(monkeypatch):
+    seen, update = set(), TR.Adam.update
+    monkeypatch.setattr(TR.Adam, "update", lambda self, params, *rest: seen.add(len(params)) or update(self, params, *rest))
+    network, x = churn.churn_network(), np.random.default_rng(3).normal(size=(100, churn.WIDTH))
+    start, opt, y = conv_params(network), TR.Adam(), (x[:, :1] > 0) * 1.0
+    params, _, steps, _ = TR._train_shard(x, y, network, start, opt, opt.init(start), 0, 2, 0, 32, TR.Clip("value", 5.0), 1, 0)
+    assert seen == {1} and steps == 8 and {k: w.shape for k, w in params.items()} == network.param_shapes()
+
+
+def test_stored_samples_keep_their_values():
+    small, wide = np.array([[0.0, 255.0], [7.0, 1.0]]), np.array([[0.5, -3.0]])
+    stored = pa.concat_arrays([matrix_to_binary(small), matrix_to_binary(wide)])
+    assert [len(v) for v in stored.to_pylist()] == [2, 2, 8]
+    assert (binary_to_matrix(stored, 2) == np.r_[small, wide]).all()
