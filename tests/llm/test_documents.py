@@ -69,6 +69,24 @@ def test_similar_documents(docs):
     assert got == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_few_word_groups_travel_for_documents_unlike_all_others(spark, monkeypatch):
+    """Made-up documents that share a passage, and one near copy."""
+    rng = np.random.default_rng(5)
+    made = [" ".join(["the same opening words of every page", *(f"w{i}" for i in rng.integers(10**6, size=300))]) for _ in range(200)]
+    made.append(made[7] + " and an ending")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made)], "doc_id long, text string")
+    sent, repeated = [], ngram_join.repeated
+
+    def counted(df, entries, mode):
+        sent.append(sum(len(e[0]) for batch in df.toArrow().to_batches() for e in entries(batch)))
+        return repeated(df, entries, mode)
+
+    monkeypatch.setattr(ngram_join, "repeated", counted)
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {i: i for i in range(200)} | {200: 7}
+    assert sum(sent) < 0.4 * sum(len(t.split()) - 4 for t in made)
+
+
 def test_lines(docs):
     seen, got = defaultdict(set), rows(line_dedup.remove_repeated_lines(docs))
     for k, text in sorted(rows(docs).items()):
