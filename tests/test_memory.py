@@ -91,6 +91,27 @@ def test_small_network_steps_update_one_vector(monkeypatch):
     assert seen == {1} and steps == 8 and {k: w.shape for k, w in params.items()} == network.param_shapes()
 
 
+def test_small_shards_of_a_task_take_their_steps_together(monkeypatch):
+    calls, update = [], TR.Adam.update
+    monkeypatch.setattr(TR.Adam, "update", lambda self, *rest: calls.append(1) or update(self, *rest))
+    network, rng, sizes = churn.churn_network(), np.random.default_rng(4), [90, 140, 64, 33]
+    x = rng.normal(size=(sum(sizes), churn.WIDTH)).astype(np.float32)
+    y = (x[:, :1] > 0) * 1.0
+    start, opt, clip = conv_params(network), TR.Adam(), TR.Clip("value", 5.0)
+    shards = np.repeat(np.arange(len(sizes)), sizes)
+    batch = pa.record_batch([pa.array(shards), matrix_to_binary(x), matrix_to_binary(y)], names=["_shard", "_x", "_y"])
+    value = SimpleNamespace(value=(start, opt.init(start)))
+    run = TR._round_fn(value, network, opt, clip, churn.WIDTH, 1, 2, 0, 32, 7, 0)
+    sums = {(r["layer"], r["name"]): r["v"] for out in run([batch]) for r in out.to_pylist()}
+    assert len(calls) == 2 * 5  # two epochs of the largest shard's batches
+    alone = [TR._train_shard(x[shards == i], y[shards == i], network, dict(start), opt, opt.init(start), 0, 2, 0, 32, clip, 7, i) for i in range(len(sizes))]
+    for layer, name in start:
+        np.testing.assert_allclose(sums[layer, name], sum(n * a[0][layer, name].ravel() for n, a in zip(sizes, alone)), rtol=1e-9)
+        np.testing.assert_allclose(sums[layer, "v" + name], sum(n * a[1][layer, name][1].ravel() for n, a in zip(sizes, alone)), rtol=1e-9)
+    np.testing.assert_allclose(sums[1, "_stats"], np.sum([a[3][1] for a in alone], axis=0))
+    assert sums[-1, "_steps"] == [sum(n * a[2] for n, a in zip(sizes, alone))]
+
+
 def test_stored_samples_keep_their_values():
     small, wide = np.array([[0.0, 255.0], [7.0, 1.0]]), np.array([[0.5, -3.0]])
     stored = pa.concat_arrays([matrix_to_binary(small), matrix_to_binary(wide)])
