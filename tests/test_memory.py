@@ -112,6 +112,13 @@ def test_small_shards_of_a_task_take_their_steps_together(monkeypatch):
     assert sums[-1, "_steps"] == [sum(n * a[2] for n, a in zip(sizes, alone))]
 
 
+def test_large_shards_are_dealt_over_more_tasks_than_small_ones():
+    customers, images = 16_384 * churn.WIDTH, 4096 * digits.PIXELS
+    assert TR._task_count(212, 8, customers, True) == 8
+    assert TR._task_count(212, 8, images, True) == TR._task_count(212, 8, customers, False) == 32
+    assert TR._task_count(5, 8, images, True) == 5 and TR._task_count(6400, 8, images, True) == 104
+
+
 def test_stored_samples_keep_their_values():
     small, wide = np.array([[0.0, 255.0], [7.0, 1.0]]), np.array([[0.5, -3.0]])
     stored = pa.concat_arrays([matrix_to_binary(small), matrix_to_binary(wide)])
