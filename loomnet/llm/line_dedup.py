@@ -15,6 +15,7 @@ from loomnet.sources.tables import read_table
 
 SLOT_BITS = 18
 HASH_BITS = 27
+LONG_LINE = 48
 
 
 def word_counts(docs: DataFrame) -> Column:
@@ -52,6 +53,19 @@ def word_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
+def more_bits(words: Column) -> Column:
+    """The bits of about half the words, for lines so long that 64 bits for all words look alike; else 0."""
+    half = F.filter(words, lambda w: w.bitwiseAND(F.lit(64)) != 0)
+    return F.when(F.size(words) >= LONG_LINE, word_bits(half)).otherwise(F.lit(0).cast("long"))
+
+
+def different_bits(a: str, b: str) -> Column:
+    """At least how many words are in only one of two lines: both halves count where both lines have them."""
+    every, half = (F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}")) for k in ("bits", "more"))
+    both = (F.col(f"{a}.more") != 0) & (F.col(f"{b}.more") != 0)
+    return F.when(both, F.bit_count(every.bitwiseXOR(half)) + F.bit_count(half)).otherwise(F.bit_count(every))
+
+
 def alike(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places (doc_id, line_no) of the later lines of those ``pairs`` that share 80% of their words."""
     pairs = materialize(pairs.distinct(), "line_pairs")
@@ -75,7 +89,7 @@ def candidates(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     a, b = earlier.alias("a"), later.alias("b")
     before = (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line_no") < F.col("b.line_no")))
     n, m = F.abs("a.n"), F.col("b.n")
-    fits = (9 * F.abs(n - m) <= n + m) & (9 * F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= n + m)
+    fits = (9 * F.abs(n - m) <= n + m) & (9 * different_bits("a", "b") <= n + m)
     if "at" in earlier.columns:  # what follows the common word must still hold the needed number of words
         fits = (9 * F.least(n - F.col("a.at"), m - F.col("b.at")) >= 4 * (n + m)) & fits
     pairs = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & fits & before)
@@ -92,14 +106,14 @@ def similar_earlier(firsts: DataFrame) -> DataFrame:
     """
     place = ["doc_id", "line_no"]
     runs = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]))
-    runs = firsts.select(*place, "n", "bits", F.explode(F.array_distinct(runs)).alias("run")).repartition("run")
-    leaders = runs.groupBy("run").agg(F.min(F.struct(*place, "n", "bits")).alias("first")).select("run", "first.*")
+    runs = firsts.select(*place, "n", "bits", "more", F.explode(F.array_distinct(runs)).alias("run")).repartition("run")
+    leaders = runs.groupBy("run").agg(F.min(F.struct(*place, "n", "bits", "more")).alias("first")).select("run", "first.*")
     settled = alike(candidates(leaders, runs, "run"), firsts)
 
     asks = firsts.join(settled.withColumn("settled", F.lit(True)), place, "left")
     size = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
     start = F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))
-    heads = asks.select(*place, size.alias("n"), "bits", F.posexplode(start).alias("at", "word"))
+    heads = asks.select(*place, size.alias("n"), "bits", "more", F.posexplode(start).alias("at", "word"))
     return settled.unionByName(alike(candidates(heads, heads, "word"), firsts))
 
 
@@ -118,7 +132,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     words = line_words(F.col("line"), word_counts(docs))
     firsts = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first(words).alias("words"))
-    firsts = materialize(firsts.select("place.*", "words", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits")), "distinct_lines")
+    firsts = materialize(firsts.select("place.*", "words", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits"), more_bits(F.col("words")).alias("more")), "distinct_lines")
     new = firsts.select("doc_id", "line_no").join(similar_earlier(firsts), ["doc_id", "line_no"], "left_anti")
     kept_id, kept_lines = free_names(docs, "kept_id", "kept")
     kept = new.groupBy(F.col("doc_id").alias(kept_id)).agg(F.collect_set("line_no").alias(kept_lines))
