@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 FLUSH = 1 << 20
 RANGES_PER_PARTITION = 4
-#: Every range sends a row to every group of owners, so there are far fewer groups than partitions if these are many.
+#: Every partition sends a row to every group of owners, so there are far fewer groups than partitions if these are many.
 PARTITIONS_PER_GROUP = 8
 LEAST_GROUPS = 48
 Entries = tuple[np.ndarray, ...]
@@ -102,6 +102,41 @@ def _settle(table: pa.Table, groups: int, mode: str) -> pa.Table:
     return pa.table({"part": pa.array(part[order][at], pa.int32()), "owners": binaries(owner[order], at), "places": binaries(payload[order], at)})
 
 
+def _settle_all(batches: Iterator[pa.RecordBatch], groups: int, mode: str) -> Iterator[pa.RecordBatch]:
+    """``_settle`` for all ranges of a task, which come one after the other.
+
+    What they find goes out together, so that the number of rows doesn't rise with the number of ranges.
+    """
+    held: list[pa.Table] = []
+
+    def gathered() -> Iterator[pa.RecordBatch]:
+        table = pa.concat_tables(held).sort_by("part")
+        held.clear()
+        at, sizes = runs(table["part"].to_numpy())
+        for start, size in zip(at.tolist(), sizes.tolist(), strict=True):
+            some = table.slice(start, size)
+            joined = [pa.array([b"".join(x.as_buffer() for x in some[name])], pa.binary()) for name in ("owners", "places")]
+            yield pa.record_batch([some["part"].slice(0, 1).combine_chunks(), *joined], names=["part", "owners", "places"])
+
+    def settle(pieces: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held.append(_settle(pa.Table.from_batches(pieces), groups, mode))
+        if sum(t.nbytes for t in held) >= FLUSH << 4:
+            yield from gathered()
+
+    pieces: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch["range"].to_numpy()
+        for start, size in zip(*(x.tolist() for x in runs(keys)), strict=True):
+            if pieces and pieces[-1]["range"][0].as_py() != keys[start]:
+                yield from settle(pieces)
+                pieces = []
+            pieces.append(batch.slice(start, size))
+    if pieces:
+        yield from settle(pieces)
+    if held:
+        yield from gathered()
+
+
 def _by_owner(table: pa.Table, dtype: type) -> pa.Table:
     owner, payload = unpack(table["owners"], np.int64), unpack(table["places"], dtype)
     order = np.lexsort((payload, owner))
@@ -147,5 +182,6 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
             yield from _pack(ranges, tuple(np.concatenate(x) for x in zip(*held, strict=True)), mode)
 
     kind = np.uint64 if mode == "owners" else np.int32
-    found = df.mapInArrow(pack, PACKED).groupBy("range").applyInArrow(lambda t: _settle(t, groups, mode), "part int, owners binary, places binary")
+    by_range = df.mapInArrow(pack, PACKED).repartition(parts, "range").sortWithinPartitions("range")
+    found = by_range.mapInArrow(lambda batches: _settle_all(batches, groups, mode), "part int, owners binary, places binary")
     return found.groupBy("part").applyInArrow(lambda t: _by_owner(t, kind), "owner long, places binary")

@@ -5,11 +5,12 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from loomnet.llm import contamination, language_id, line_dedup, ngram_join, passages, quality, sentencepieces, suffix_arrays
+from loomnet.llm import contamination, fingerprints, language_id, line_dedup, ngram_join, passages, quality, sentencepieces, suffix_arrays
 from loomnet.sources.tables import read_table
 
 # Invented rows: nulls, blanks, ties, repeated lines, long words and unusual characters.
@@ -117,6 +118,17 @@ def test_lines_with_changed_words(spark):
     test_lines(docs)
 
 
+def test_ranges_of_a_task_send_one_row_for_each_group_of_owners():
+    rng = np.random.default_rng(5)
+    hashes, owner = rng.integers(0, 2**63, 400).astype(np.uint64), np.arange(400)
+    packed = [b for shift in (0, 1000) for b in fingerprints._pack(16, (hashes, owner + shift, np.full(400, 7, np.int32)), "any")]
+    in_order = pa.Table.from_batches(packed).sort_by("range").to_batches(max_chunksize=3)
+    found = pa.Table.from_batches(fingerprints._settle_all(iter(in_order), 4, "any"))
+    assert sorted(found["part"].to_pylist()) == [0, 1, 2, 3]
+    assert sorted(fingerprints.unpack(found["owners"], np.int64)) == [*range(400), *range(1000, 1400)]
+    assert (fingerprints.unpack(found["places"], np.int32) == 7).all()
+
+
 def test_pieces_equal_the_library(docs):
     path = sentencepieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
