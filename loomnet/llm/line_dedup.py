@@ -16,6 +16,8 @@ from loomnet.sources.tables import read_table
 SLOT_BITS = 18
 HASH_BITS = 27
 LONG_LINE = 48
+#: Places are marked in a table of so many words of 64 marks.
+MARK_BITS = 18
 
 
 def word_counts(docs: DataFrame) -> Column:
@@ -66,22 +68,52 @@ def different_bits(a: str, b: str) -> Column:
     return F.when(both, F.bit_count(every.bitwiseXOR(half)) + F.bit_count(half)).otherwise(F.bit_count(every))
 
 
-def alike(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Places (doc_id, line_no) of the later lines of those ``pairs`` that share 80% of their words."""
-    pairs = materialize(pairs.distinct(), "line_pairs")
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct().select("place.*")
-    asked = materialize(asked, "asked_lines")  # its known size lets Spark broadcast it if it is small
-    words = firsts.join(asked, ["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "words")
-    words = materialize(words, "line_words")
+def with_marks(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``lines`` with a column ``marked``: true for every line at one of ``places`` and for few others.
+
+    The marks are a table of fixed size that every task gets, so lines that are surely elsewhere
+    need not be shuffled to find that out.
+    """
+    place = F.xxhash64("doc_id", "line_no")
+    word, bit = F.shiftrightunsigned(place, 64 - MARK_BITS), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = places.groupBy(word.alias("mark_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    found = lines.join(F.broadcast(marks), word == F.col("mark_word"), "left")
+    return found.withColumn("marked", F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))).drop("mark_word", "marks")
+
+
+def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Places of the later lines of those ``pairs`` that share 80% of their words."""
     x = words.select(F.col("place").alias("earlier"), F.col("words").alias("x"))
     y = words.select(F.col("place").alias("later"), F.col("words").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     found = pairs.join(x, "earlier").join(y, "later").filter(9 * common >= 4 * (F.size("x") + F.size("y")))
-    return materialize(found.select("later.*").distinct(), "similar_lines")
+    return materialize(found.select("later").distinct(), "similar_lines")
+
+
+def alike(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Places (doc_id, line_no) of the later lines of those ``pairs`` that share 80% of their words.
+
+    One similar line is enough, so each line is first compared with the one whose bits differ
+    least; only lines for which that fails are compared with all others.
+    """
+    pairs = materialize(pairs.groupBy("later", "earlier").agg(F.min("apart").alias("apart")), "line_pairs")
+    nearest = pairs.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("nearest")).select("later", "nearest.earlier")
+    nearest = materialize(nearest, "nearest_lines")
+
+    def line_words_of(asked: DataFrame) -> DataFrame:
+        asked = asked.select(F.explode(F.array("earlier", "later")).alias("place")).distinct().select("place.*")
+        asked = materialize(asked, "asked_lines")  # its known size lets Spark broadcast it if it is small
+        words = with_marks(firsts.select("doc_id", "line_no", "words"), asked).filter("marked").join(asked, ["doc_id", "line_no"])
+        return materialize(words.select(F.struct("doc_id", "line_no").alias("place"), "words"), "line_words")
+
+    found = verified(nearest, line_words_of(nearest))
+    rest = pairs.join(found, "later", "left_anti").join(nearest, ["later", "earlier"], "left_anti").select("later", "earlier")
+    rest = materialize(rest, "open_pairs")
+    return found.unionByName(verified(rest, line_words_of(rest))).select("later.*")
 
 
 def candidates(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
-    """Pairs of places with a common ``key`` whose sizes and word bits allow 80% common words.
+    """Pairs of places with a common ``key`` whose sizes and word bits allow 80% common words, and how many bits differ.
 
     Sets of a and b words that share 80% differ in at most (a + b) / 9 words, and so do their
     bits. Lines with a negative size are found by others but look for none themselves.
@@ -93,7 +125,8 @@ def candidates(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     if "at" in earlier.columns:  # what follows the common word must still hold the needed number of words
         fits = (9 * F.least(n - F.col("a.at"), m - F.col("b.at")) >= 4 * (n + m)) & fits
     pairs = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & fits & before)
-    return pairs.select(F.struct("a.doc_id", "a.line_no").alias("earlier"), F.struct("b.doc_id", "b.line_no").alias("later"))
+    return pairs.select(F.struct("a.doc_id", "a.line_no").alias("earlier"), F.struct("b.doc_id", "b.line_no").alias("later"),
+                        different_bits("a", "b").cast("int").alias("apart"))
 
 
 def similar_earlier(firsts: DataFrame) -> DataFrame:
@@ -110,7 +143,9 @@ def similar_earlier(firsts: DataFrame) -> DataFrame:
     leaders = runs.groupBy("run").agg(F.min(F.struct(*place, "n", "bits", "more")).alias("first")).select("run", "first.*")
     settled = alike(candidates(leaders, runs, "run"), firsts)
 
-    asks = firsts.join(settled.withColumn("settled", F.lit(True)), place, "left")
+    asks = with_marks(firsts, settled)
+    known = asks.filter("marked").join(settled.withColumn("settled", F.lit(True)), place, "left")
+    asks = asks.filter("not marked").withColumn("settled", F.lit(False)).unionByName(known)
     size = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
     start = F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).cast("int"))
     heads = asks.select(*place, size.alias("n"), "bits", "more", F.posexplode(start).alias("at", "word"))

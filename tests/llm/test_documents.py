@@ -118,6 +118,19 @@ def test_lines_with_changed_words(spark):
     test_lines(docs)
 
 
+def test_a_line_is_compared_with_one_similar_line_only(spark, monkeypatch):
+    """Twenty lines made up for the test that all resemble each other: 190 pairs, of which 19 settle all later lines."""
+    lines = [(i, 0, [*range(20), 100 + i]) for i in range(20)]
+    firsts = spark.createDataFrame(lines, "doc_id long, line_no int, words array<int>")
+    pairs = spark.createDataFrame([((a, 0), (b, 0), 2) for b in range(20) for a in range(b)],
+                                  "earlier struct<doc_id: long, line_no: int>, later struct<doc_id: long, line_no: int>, apart int")
+    compared, verified = [], line_dedup.verified
+    monkeypatch.setattr(line_dedup, "verified", lambda pairs, words: compared.append(pairs.count()) or verified(pairs, words))
+    found = line_dedup.alike(pairs, firsts).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 0) for i in range(1, 20)]
+    assert sum(compared) == 19
+
+
 def test_ranges_of_a_task_send_one_row_for_each_group_of_owners():
     rng = np.random.default_rng(5)
     hashes, owner = rng.integers(0, 2**63, 400).astype(np.uint64), np.arange(400)
